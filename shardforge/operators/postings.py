@@ -105,18 +105,34 @@ def keyword_postings(df: DataFrame, mapping: Mapping, carry: list[str], doc_col:
 
 
 def text_postings(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:
-    """Rows ``(*carry, field, term, tf, positions)`` for every analyzed string field."""
+    """Rows ``(*carry, field, term, tf, positions)`` for every analyzed string field.
+
+    Tokens are exploded with their positions and grouped per (document,
+    field, term). ``carry`` must identify the document. The aggregate is
+    partial on the map side, so a document's tokens collapse to its postings
+    before the shuffle, and the grouping key includes the document, so a very
+    frequent term never gathers in one task. Long texts cost O(n log n).
+    """
     schema = df.schema[doc_col].dataType
     doc = F.col(doc_col)
-    per_field = []
+    entries = []
     for spec in mapping.text_fields:
         t = _field_type(schema, spec.path)
         if t is None:
             continue
         c = _at(doc, spec.path)
         text = F.array_join(c, " ") if isinstance(t, T.ArrayType) else c
-        per_field.append((spec.name, F.coalesce(tokens(text), F.array().cast("array<string>"))))
-    return _posting_rows(df, carry, per_field, with_positions=True)
+        entries.append(F.struct(F.lit(spec.name).alias("field"), tokens(text).alias("terms")))
+    if not entries:
+        return _posting_rows(df, carry, [], with_positions=True)
+    per_field = df.select(*carry, F.explode(F.array(*entries)).alias("_f")).select(
+        *carry, F.col("_f.field").alias("field"), F.col("_f.terms").alias("_terms")
+    )
+    per_token = per_field.select(*carry, "field", F.posexplode("_terms").alias("_pos", "term"))
+    return per_token.groupBy(*carry, "field", "term").agg(
+        F.count(F.lit(1)).cast("int").alias("tf"),
+        F.array_sort(F.collect_list(F.col("_pos").cast("int"))).alias("positions"),
+    )
 
 
 def field_norms(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:

@@ -322,12 +322,19 @@ def _describe(spark: SparkSession, root: str, num_shards: int, with_rejects: boo
     }
 
 
+def _bare(path: str) -> str:
+    """A path without its scheme and leading slashes, so ``file:/x`` and ``file:///x`` compare equal."""
+    if "://" in path:
+        path = path.split("://", 1)[1]
+    elif path.startswith("file:"):
+        path = path[len("file:"):]
+    return path.lstrip("/")
+
+
 def _relative(path: str, root: str) -> str:
-    p = path.split("://", 1)[-1]
-    r = root.split("://", 1)[-1]
-    p = p[len("file:"):] if p.startswith("file:") else p
-    idx = p.find(r.lstrip("/"))
-    return p[idx + len(r.lstrip("/")):].lstrip("/") if idx >= 0 else p
+    p, r = _bare(path), _bare(root)
+    idx = p.find(r)
+    return p[idx + len(r):].lstrip("/") if idx >= 0 else p
 
 
 def commit_snapshot(spark: SparkSession, staged: Staged) -> "Snapshot":
