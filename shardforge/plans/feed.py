@@ -279,3 +279,63 @@ def shard_count_fit(
         [(n, m, int(total_bytes), float(budget))],
         "n int, max_shard_bytes long, total_bytes long, budget double",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; tests compare each job with its statement.
+
+FEED_COMPACT_SQL = """
+SELECT doc_type, doc_key, seq, version, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_type, doc_key
+                               ORDER BY version DESC NULLS LAST, arrival_time DESC, seq DESC) AS rn
+  FROM doc_feed WHERE doc_key IS NOT NULL)
+WHERE rn = 1 AND op = 'index'
+"""
+
+UNIQUE_BY_ID_SQL = """
+SELECT seq, doc_key, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_key
+                               ORDER BY version DESC NULLS LAST, body DESC NULLS LAST, seq DESC) AS rn
+  FROM doc_feed WHERE doc_key IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT seq, doc_key, version FROM (SELECT DISTINCT * FROM doc_feed WHERE doc_key IS NULL)
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT seq, any_value(doc_key) AS doc_key, count(*) AS copies, min(arrival_time) AS first_arrival
+FROM doc_feed GROUP BY seq HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT seq, event_time, arrival_time FROM doc_feed),
+x AS (SELECT DATE '1970-01-01' + CAST(floor(epoch_us(event_time) / 86400000000) AS INTEGER) AS day,
+             (epoch_us(arrival_time) - epoch_us(event_time)) / 1000000.0 AS delay FROM d)
+SELECT day, count(*) AS rows, count(*) FILTER (WHERE delay > 3600) AS late_rows,
+       CAST(max(delay) AS DOUBLE) AS max_delay_seconds
+FROM x GROUP BY day
+"""
+
+DUPLICATE_KEYS_REPORT_SQL = """
+SELECT doc_type, doc_key, count(*) AS rows, count(DISTINCT version) AS versions,
+       count(*) FILTER (WHERE op = 'delete') AS deletes,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM (SELECT DISTINCT * FROM doc_feed) WHERE doc_key IS NOT NULL
+GROUP BY doc_type, doc_key HAVING count(*) >= 2
+"""
+
+VERSION_CONFLICTS_SQL = """
+SELECT doc_key, version, count(*) AS rows, count(DISTINCT {'op': op, 'body': body}) AS bodies
+FROM (SELECT DISTINCT * FROM doc_feed) WHERE doc_key IS NOT NULL AND version IS NOT NULL
+GROUP BY doc_key, version HAVING count(DISTINCT {'op': op, 'body': body}) >= 2
+"""
+
+ROUTING_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM doc_feed),
+t AS (SELECT count(*) AS total FROM d),
+g AS (SELECT routing, count(*) AS rows, coalesce(sum(strlen(body)), 0) AS bytes
+      FROM d WHERE routing IS NOT NULL AND routing <> '' GROUP BY routing)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, routing ASC) AS INTEGER) AS rank,
+       routing, rows, rows / total AS share, bytes
+FROM g, t QUALIFY rank <= 10
+"""
