@@ -40,7 +40,7 @@ def java_string_hash_folded(col: Column | str) -> Column:
         ),
     )
     signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
-    return F.when(F.length(units) == 0, F.lit(0)).otherwise(signed).cast("int")
+    return F.coalesce(F.when(F.length(units) == 0, F.lit(0)).otherwise(signed), F.lit(0)).cast("int")
 
 
 def shard_of(col: Column | str, num_shards: int) -> Column:
