@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shardforge.functions.hashing import java_string_hash, routing_value, shard_of
 from shardforge.operators import layout
-from shardforge.operators.numbering import assign_doc_numbers, doc_id_assign
+from shardforge.operators.numbering import assign_doc_numbers, doc_id_assign, number_rows, spread
 from shardforge.sources.tables import read_table
 
 FEED = "doc_feed"
@@ -281,6 +281,65 @@ def shard_count_fit(
     )
 
 
+
+# ------------------------------------------------------------------- segments
+
+FLUSH_SHARDS = 4
+FLUSH_BYTES = 65536
+MAX_SEGMENT_BYTES = 262144
+
+
+def flushed_segments(spark: SparkSession, data_dir: str, num_shards: int = FLUSH_SHARDS,
+                     flush_bytes: int = FLUSH_BYTES) -> DataFrame:
+    """(shard, segment, doc_count, bytes) of listing documents flushed in seq order by accumulated bytes.
+
+    The running byte total per shard is computed over seq-range cells of each
+    shard (one task per cell) plus a small table of per-cell totals, so a shard
+    holding most documents is still numbered by many tasks.
+    """
+    rows = listing_bodies(spark, data_dir).select(
+        "seq", "_bytes", shard_of(F.col("doc_key"), num_shards).alias("shard")
+    )
+    cells, _ = spread(rows, "shard", num_shards, range_col="seq")
+    numbered = number_rows(cells, "shard", ["seq"], running={"_before": F.col("_bytes")})
+    return layout.segment_sizes(layout.flush_segments(numbered, flush_bytes))
+
+
+def segment_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty flushed segments per shard with their documents and bytes."""
+    return flushed_segments(spark, data_dir).select(
+        F.col("shard").cast("int"), F.col("segment").cast("long"), F.col("doc_count").cast("long"),
+        F.col("bytes").cast("long"),
+    )
+
+
+def segment_merge(spark: SparkSession, data_dir: str, max_segment_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
+    """Flushed segments packed greedily, per shard, into merged groups within the cap."""
+    merged = layout.merged_segments(flushed_segments(spark, data_dir), max_segment_bytes)
+    return merged.select(
+        F.col("shard").cast("int"), F.col("merged").cast("long"), "first_segment", "last_segment",
+        F.col("segments").cast("long"), "doc_count", "bytes",
+    )
+
+
+def segment_layout_report(spark: SparkSession, data_dir: str, num_shards: int = FLUSH_SHARDS,
+                          max_segment_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
+    """Per shard: flushed segments, merged groups, the largest group and groups above the cap."""
+    sizes = flushed_segments(spark, data_dir, num_shards)
+    merged = layout.merged_segments(sizes, max_segment_bytes)
+    per = merged.groupBy("shard").agg(
+        F.sum("segments").alias("flushed"),
+        F.count(F.lit(1)).alias("merged"),
+        F.max("bytes").alias("largest_bytes"),
+        F.count(F.when(F.col("bytes") > max_segment_bytes, True)).alias("oversized"),
+    )
+    shards = spark.range(num_shards).select(F.col("id").cast("int").alias("shard"))
+    return shards.join(per, "shard", "left").select(
+        "shard", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                   for c in ("flushed", "merged", "largest_bytes", "oversized")]
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the jobs above return; tests compare each job with its statement.
 

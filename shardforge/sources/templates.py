@@ -346,7 +346,7 @@ def pattern_matches(pattern: Column, name: Column) -> Column:
         F.array_join(F.transform(parts, lambda p: F.concat(F.lit(r"\Q"), p, F.lit(r"\E"))), ".*"),
         F.lit("$"),
     )
-    return name.rlike(regex)
+    return F.regexp_like(name, regex)
 
 
 def template_resolve(requests: DataFrame, templates: DataFrame) -> DataFrame:
