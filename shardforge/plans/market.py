@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shardforge.functions.hashing import shard_of
+from shardforge.functions.hashing import routing_value, shard_of
+from shardforge.functions.paths import exclude_fields
 from shardforge.functions.text import to_source
-from shardforge.operators import lookup
+from shardforge.operators import layout, lookup
+from shardforge.operators.postings import all_field as all_field_text
 from shardforge.operators.mapping import enable_last_member_wins, error_rows, multi_valued_fields, validate_json
 from shardforge.plans import catalog, storage
 from shardforge.plans import snapshot as snap
@@ -34,17 +37,21 @@ def listing_mapping(spark: SparkSession, data_dir: str) -> Mapping:
     return load_template(read_table(spark, data_dir, "index_templates"), MARKET_TEMPLATE).mapping(LISTING)
 
 
-def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
-    """Listing feed rows with ``doc`` (typed) and ``_errors``; repeated JSON members keep the last value."""
+def checked_rows(spark: SparkSession, data_dir: str, doc_type: str, template: str,
+                 rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
+    """Feed rows of ``doc_type`` with ``doc`` (typed) and ``_errors``; repeated JSON members keep the last value."""
     enable_last_member_wins(spark)
-    mapping = listing_mapping(spark, data_dir)
+    mapping = load_template(read_table(spark, data_dir, "index_templates"), template).mapping(doc_type)
     rows = rows if rows is not None else feed(spark, data_dir)
-    listings = rows.filter(F.col("doc_type") == LISTING).withColumn("_raw", F.col("body")).withColumn(
+    typed = rows.filter(F.col("doc_type") == doc_type).withColumn("_raw", F.col("body")).withColumn(
         "_key", F.col("doc_key")
     )
-    multi = multi_valued_fields(listings, mapping)
-    checked = validate_json(listings, mapping, op_col="op", multi_valued=multi)
-    return checked, mapping
+    multi = multi_valued_fields(typed, mapping)
+    return validate_json(typed, mapping, op_col="op", multi_valued=multi), mapping
+
+
+def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
+    return checked_rows(spark, data_dir, LISTING, MARKET_TEMPLATE, rows)
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -60,30 +67,45 @@ def bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(checked).select("seq", "doc_key", "field", "reason")
 
 
-def current_listings(checked: DataFrame) -> DataFrame:
+def current_documents(checked: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The accepted rows reduced to each key's current row; keys whose current row is a delete drop out."""
+    keys = keys or ["doc_key"]
     accepted = checked.filter(F.size("_errors") == 0)
     order = [F.col("version").isNotNull(), F.col("version"), F.col("arrival_time"), F.col("seq")]
-    current = current_rows(accepted.select("doc_key", "op", "version", "arrival_time", "seq", "doc"),
-                           ["doc_key"], order)
+    cols = list(dict.fromkeys([*keys, "doc_key", "op", "version", "arrival_time", "seq", "routing", "doc"]))
+    current = current_rows(accepted.select(*cols), keys, order)
     return current.filter(F.col("op") == "index")
 
 
+def placed_documents(checked: DataFrame, mapping: Mapping, doc_type: str, num_shards: int, *,
+                     routed: bool = False, exclude: tuple[str, ...] = ()) -> tuple[DataFrame, T.StructType]:
+    """Current documents of one type, shaped for the snapshot writer, and their document type."""
+    docs = current_documents(checked, ["doc_type", "doc_key"])
+    doc_t = docs.schema["doc"].dataType
+    doc = exclude_fields(F.col("doc"), doc_t, exclude) if exclude else F.col("doc")
+    placed_by = routing_value("routing", "doc_key") if routed else F.col("doc_key")
+    shaped = docs.select(
+        F.col("doc_key").alias("_key"), "version", doc.alias("doc"), shard_of(placed_by, num_shards).alias("shard")
+    ).withColumn("_source", to_source("doc"))
+    kept = mapping.without(list(exclude)) if exclude else mapping
+    return snap.stored_documents(shaped, kept, doc_type=doc_type, version_col="version"), shaped.schema["doc"].dataType
+
+
+def build_feed_index(spark: SparkSession, data_dir: str, dest: str, *, doc_type: str = LISTING,
+                     template: str = MARKET_TEMPLATE, index: str = MARKET_INDEX, num_shards: int = MARKET_SHARDS,
+                     on_error: str = "quarantine", rows: DataFrame | None = None) -> snap.Snapshot:
+    """Validate, quarantine (or fail), compact and publish one document type of the feed at ``dest``."""
+    checked, mapping = checked_rows(spark, data_dir, doc_type, template, rows)
+    quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
+    stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards)
+    opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error)
+    return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: doc_t}, opts, rejects=quarantined)
+
+
 def build_market(spark: SparkSession, data_dir: str, dest: str, *, index: str = MARKET_INDEX,
                  num_shards: int = MARKET_SHARDS, rows: DataFrame | None = None) -> snap.Snapshot:
-    """Validate, quarantine, compact and publish the listing feed as a snapshot at ``dest``."""
-    checked, mapping = checked_listings(spark, data_dir, rows)
-    quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
-    docs = current_listings(checked).select(
-        F.col("doc_key").alias("_key"), "version", "doc",
-        to_source("doc").alias("_source"), shard_of(F.col("doc_key"), num_shards).alias("shard"),
-    )
-    stored = snap.stored_documents(docs, mapping, doc_type=LISTING, version_col="version")
-    opts = snap.BuildOptions(num_shards=num_shards, on_error="quarantine")
-    return snap.write_snapshot(
-        stored, dest, index, {LISTING: mapping}, {LISTING: docs.schema["doc"].dataType}, opts,
-        rejects=quarantined,
-    )
+    """The listing index from the feed, rejected rows quarantined."""
+    return build_feed_index(spark, data_dir, dest, index=index, num_shards=num_shards, rows=rows)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> snap.Snapshot:
@@ -162,3 +184,102 @@ def lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lookups"),
         F.count(F.when(F.col("hit"), True)).alias("hits"),
     ).withColumn("hit_rate", (F.col("hits") / F.col("lookups")).cast("double"))
+
+
+# ------------------------------------------------------------ other builds
+
+PEOPLE_INDEX = "people-2026"
+PEOPLE_TEMPLATE = "people"
+PROFILE = "profile"
+REVIEW = "review"
+DIFF_CUTOFF = "2026-03-16 00:00:00"
+BULK_SIZE = 10000
+
+
+def build_fail_on_error(spark: SparkSession, data_dir: str, num_shards: int = 4) -> DataFrame:
+    """Build the profile index in fail mode; any rejected row stops it before its manifest."""
+    dest = storage.work_dir(spark, "people")
+    checked, _ = checked_rows(spark, data_dir, PROFILE, PEOPLE_TEMPLATE)
+    rejected = checked.filter(F.size("_errors") > 0).agg(F.count_distinct("seq")).first()[0]
+    try:
+        built = build_feed_index(spark, data_dir, dest, doc_type=PROFILE, template=PEOPLE_TEMPLATE,
+                                 index=PEOPLE_INDEX, num_shards=num_shards, on_error="fail")
+        status, stored = "published", snap.doc_count(built).first()[0]
+    except snap.BuildFailed:
+        status, stored = "failed", 0
+    return spark.createDataFrame([(status, int(rejected), int(stored))],
+                                 "status string, rejected_rows long, stored_docs long")
+
+
+def multi_type_index_build(spark: SparkSession, data_dir: str, num_shards: int = MARKET_SHARDS) -> DataFrame:
+    """Listings (placed by key) and reviews (placed by routing, 'text' left out) in one 16-shard index."""
+    dest = storage.work_dir(spark, "multi")
+    listings, listing_m = checked_rows(spark, data_dir, LISTING, MARKET_TEMPLATE)
+    reviews, review_m = checked_rows(spark, data_dir, REVIEW, MARKET_TEMPLATE)
+    l_docs, l_t = placed_documents(listings, listing_m, LISTING, num_shards)
+    r_docs, r_t = placed_documents(reviews, review_m, REVIEW, num_shards, routed=True, exclude=("text",))
+    quarantined = rejects(listings).unionByName(rejects(reviews)).select("seq", "doc_key", "field", "reason")
+    docs = l_docs.unionByName(r_docs, allowMissingColumns=True)
+    opts = snap.BuildOptions(num_shards=num_shards, on_error="quarantine", exclude=("review.text",))
+    built = snap.write_snapshot(
+        docs, dest, MARKET_INDEX, {LISTING: listing_m, REVIEW: review_m.without(["text"])},
+        {LISTING: l_t, REVIEW: r_t}, opts, rejects=quarantined,
+    )
+    restored = snap.open_snapshot(spark, built.dest, built.index).docs()
+    return restored.select(F.col("_type").alias("doc_type"), "_id", "shard", F.col("_version").alias("version"))
+
+
+def all_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catch-all text of accepted profile documents: indexed values in mapping order, space separated."""
+    checked, mapping = checked_rows(spark, data_dir, PROFILE, PEOPLE_TEMPLATE, deliveries(spark, data_dir))
+    accepted = checked.filter((F.col("op") == "index") & (F.size("_errors") == 0))
+    doc_t = accepted.schema["doc"].dataType
+    return accepted.select("seq", all_field_text(F.col("doc"), doc_t, mapping).alias("all_text"))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, removed or changed between the listing index of early arrivals and of the whole feed."""
+    rows = feed(spark, data_dir)
+    old = build_market(spark, data_dir, storage.work_dir(spark, "diff-old"),
+                       rows=rows.filter(F.col("arrival_time") < F.lit(DIFF_CUTOFF).cast("timestamp")))
+    new = build_market(spark, data_dir, storage.work_dir(spark, "diff-new"))
+    a = old.docs().select("_id", F.col("_version").alias("old_version"), F.col("_source").alias("_old"))
+    b = new.docs().select("_id", F.col("_version").alias("new_version"), F.col("_source").alias("_new"))
+    j = a.join(b, "_id", "full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(~F.equal_null(F.col("old_version"), F.col("new_version")) | (F.col("_old") != F.col("_new")), "changed")
+    )
+    return j.select("_id", change.alias("change"), "old_version", "new_version").filter(F.col("change").isNotNull())
+
+
+def bulk_export(spark: SparkSession, data_dir: str, bulk_size: int = BULK_SIZE) -> DataFrame:
+    """Write each shard's documents, in _id order, as NDJSON bulk files of at most ``bulk_size`` documents.
+
+    Every (shard, batch) is hashed to one task, so each batch is one file; the
+    result is read back from the written files.
+    """
+    built = market_snapshot(spark, data_dir)
+    out = f"{built.dest}/bulk/{built.index}"
+    docs = layout.ordered_positions(built.docs().select("shard", "_id", "_source"), "shard", ["_id"])
+    batches = layout.bulk_batches(docs, bulk_size, pos_col="_pos")
+    action = F.to_json(F.struct(F.struct(F.lit(built.index).alias("_index"), F.lit(LISTING).alias("_type"),
+                                         F.col("_id").alias("_id")).alias("index")))
+    lines = batches.select("shard", "bulk_no", "_id", F.concat_ws("\n", action, F.col("_source")).alias("value"))
+    (lines.repartition("shard", "bulk_no").sortWithinPartitions("shard", "bulk_no", "_id")
+     .select("shard", "bulk_no", "value").write.partitionBy("shard", "bulk_no").text(out))
+    written = spark.read.text(out).filter(F.col("value").startswith('{"index":'))
+    ids = written.select("shard", "bulk_no", F.get_json_object("value", "$.index._id").alias("_id"))
+    return ids.groupBy(F.col("shard").cast("int").alias("shard"), F.col("bulk_no").cast("long").alias("bulk_no")).agg(
+        F.count(F.lit(1)).alias("doc_count"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id")
+    )
+
+
+def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed snapshots under one root: catalog and listing indexes, not a build stopped before its manifest."""
+    dest = storage.work_dir(spark, "catalog-root")
+    catalog.build_catalog(spark, data_dir, dest)
+    build_market(spark, data_dir, dest)
+    catalog.build_catalog(spark, data_dir, dest, index="catalog-stopped", commit=False)
+    return snap.list_snapshots(spark, dest).select("index_name", "doc_type", "num_shards", "doc_count")
