@@ -10,6 +10,7 @@ written last.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,10 +97,16 @@ def build_feed_index(spark: SparkSession, data_dir: str, dest: str, *, doc_type:
                      on_error: str = "quarantine", rows: DataFrame | None = None) -> snap.Snapshot:
     """Validate, quarantine (or fail), compact and publish one document type of the feed at ``dest``."""
     checked, mapping = checked_rows(spark, data_dir, doc_type, template, rows)
-    quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
-    stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards)
-    opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error)
-    return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: doc_t}, opts, rejects=quarantined)
+    # Checked rows feed the rejects, the fail-mode test and the documents: parse and validate them once.
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
+        stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards)
+        opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error)
+        return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: doc_t}, opts,
+                                   rejects=quarantined)
+    finally:
+        checked.unpersist()
 
 
 def build_market(spark: SparkSession, data_dir: str, dest: str, *, index: str = MARKET_INDEX,

@@ -31,6 +31,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     stream = fs.open(_path(spark, path))
