@@ -68,7 +68,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
-def _describe(width: int):
+def _describe(width: int, whole_sets: bool):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for whole in batches:
@@ -81,7 +81,7 @@ def _describe(width: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                         pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([s.tobytes() if whole_sets else None for s in sets], pa.binary()),
                     ],
                     ["id", "n_shingles", "set_key", "signature", "shingles"],
                 )
@@ -141,17 +141,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
     Signatures find a pair at similarity 0.8 with a probability above 0.9999, at 0.85 above 0.999999.
     """
     kind = documents.schema[id_col].dataType.simpleString()
-    described = stored(
-        documents.select(F.col(id_col), F.col(text_col))
-        .mapInArrow(_describe(width), f"id {kind}, n_shingles long, set_key binary, signature array<long>, shingles binary")
-    )
+    columns = f"id {kind}, n_shingles long, set_key binary, signature array<long>, shingles binary"
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    described = stored(texts.mapInArrow(_describe(width, whole_sets=False), columns).drop("shingles"))
     usable = described.where("id is not null and set_key is not null")
-    classes = stored(usable.groupBy("set_key").agg(F.min("id").alias("id")))
-    sets = stored(usable.join(classes, ["set_key", "id"], "left_semi").dropDuplicates(["set_key", "id"]).select("id", "signature", "shingles"))
+    classes = stored(usable.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")))
 
-    posts = sets.select("id", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
+    posts = classes.select("id", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
     shared = posts.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     posts = stored(posts.join(shared, ["coordinate", "value"]))
+    # Full sets are as large as the texts, so only documents that collide with another one get theirs.
+    sets = stored(
+        texts.join(posts.select("id").distinct(), "id", "left_semi").mapInArrow(_describe(width, whole_sets=True), columns)
+        .join(classes.select("set_key", "id"), ["set_key", "id"], "left_semi").dropDuplicates(["set_key", "id"]).select("id", "signature", "shingles")
+    )
     central = posts.groupBy("id").agg(F.sum("n").alias("weight"))
     leaders = (
         posts.join(central, "id").groupBy("coordinate", "value")
@@ -176,7 +179,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
         .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("collisions")).where(f"collisions >= {MIN_MATCHES - COORDINATES + PREFIX}")
     )
     links = first.unionByName(confirmed(rest.select("a", "b")))
-    copies = usable.select("id", "set_key").join(classes.withColumnRenamed("id", "twin"), "set_key")
+    copies = usable.select("id", "set_key").join(classes.select("set_key", F.col("id").alias("twin")), "set_key")
     grouped = components(links).withColumnRenamed("id", "twin")
     found = copies.join(grouped, "twin", "left").groupBy("id").agg(F.min(F.coalesce("component", "twin")).alias("component"))
     result = described.select("id", "n_shingles").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
