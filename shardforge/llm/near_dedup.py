@@ -145,9 +145,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(texts.mapInArrow(_describe(width, whole_sets=False), columns).drop("shingles"))
     usable = described.where("id is not null and set_key is not null")
-    classes = stored(usable.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")))
+    classes = stored(usable.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.max("n_shingles").alias("size")))
 
-    posts = classes.select("id", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
+    posts = classes.select("id", "size", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
     shared = posts.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     posts = stored(posts.join(shared, ["coordinate", "value"]))
     # Full sets are as large as the texts, so only documents that collide with another one get theirs.
@@ -158,7 +158,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
     central = posts.groupBy("id").agg(F.sum("n").alias("weight"))
     leaders = (
         posts.join(central, "id").groupBy("coordinate", "value")
-        .agg(F.max(F.struct("weight", "id"))["id"].alias("leader"))
+        .agg(F.max(F.struct("weight", "id", "size")).alias("x"))
+        .select("coordinate", "value", F.col("x.id").alias("leader"), F.col("x.size").alias("leader_size"))
     )
     posts = stored(posts.join(leaders, ["coordinate", "value"]).drop("n"))
 
@@ -167,15 +168,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
         right = sets.select(F.col("id").alias("b"), F.col("signature").alias("sb"), F.col("shingles").alias("xb"))
         return pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb", "xa", "xb").mapInArrow(_confirm(percent), f"a {kind}, b {kind}")
 
-    first = stored(confirmed(posts.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()))
+    # Sets whose sizes differ too much cannot be similar enough.
+    fits = "100 * least(size, {0}) >= {1} * greatest(size, {0})".format
+    first = stored(confirmed(posts.where("id <> leader").where(fits("leader_size", percent)).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()))
     grouped = posts.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = grouped.where("id = leader").select("coordinate", "value", F.col("component").alias("main"))
     grouped = stored(grouped.join(heads.dropDuplicates(["coordinate", "value"]), ["coordinate", "value"]))
-    apart = grouped.where("component <> main").select("coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"))
+    apart = grouped.where("component <> main").select("coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"))
     others = grouped.join(apart.select("coordinate", "value").distinct(), ["coordinate", "value"], "left_semi")
     rest = (
         apart.join(others, ["coordinate", "value"])
-        .where("ca <> component and id <> leader and (component = main or a < id)")
+        .where("ca <> component and id <> leader and (component = main or a < id)").where(fits("size_a", percent))
         .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("collisions")).where(f"collisions >= {MIN_MATCHES - COORDINATES + PREFIX}")
     )
     links = first.unionByName(confirmed(rest.select("a", "b")))
