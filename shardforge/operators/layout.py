@@ -36,6 +36,8 @@ def ordered_positions(
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_rec", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
+    # Range bounds are sampled anew on every run, so counts and positions must come from one stored result.
+    ranged = ranged.checkpoint()
     per_part = ranged.groupBy(group_col, "_pid").agg(
         F.min("_rec").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -29,15 +29,13 @@ from shardforge.sources.tables import read_table
 
 FEED = "doc_feed"
 LATE_SECONDS = 3600
-STATE_RETENTION = "8 days"
-FILES_PER_BATCH = 1
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed table as a file stream, with the table's stored schema."""
     schema = read_table(spark, data_dir, FEED).schema
     path = f"{data_dir.rstrip('/')}/{FEED}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, admitting only that file.
@@ -76,12 +74,11 @@ def stream_dedup_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Rows and late rows per event-time hour, updated batch by batch into ``work``."""
-    stream = (
-        feed_stream(spark, data_dir)
-        .withWatermark("event_time", STATE_RETENTION)
-        .dropDuplicates(["seq", "event_time"])
-    )
+    """Rows and late rows per event-time hour, updated batch by batch into ``work``.
+
+    There is no watermark: files may arrive in any order, and no row is too late to count.
+    """
+    stream = feed_stream(spark, data_dir).select("seq", "event_time", "arrival_time").dropDuplicates(["seq"])
     late = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) > LATE_SECONDS * 1_000_000
     counts = stream.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(late, True)).alias("late_rows")

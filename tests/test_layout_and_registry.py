@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from shardforge.operators import layout
 from shardforge.plans import feed, registry
 from shardforge.sources.templates import pattern_regex
 from tests.conftest import data_dir
@@ -104,3 +105,9 @@ def test_keyed_feed_keeps_every_row(spark):
     # Bodies that are not JSON objects give a null document.
     bad = keyed.filter(F.col("doc").isNull() & F.col("_raw").isNotNull() & F.col("_raw").startswith("{").__invert__())
     assert bad.filter(F.col("doc").isNotNull()).isEmpty()
+
+
+def test_positions_of_many_rows_are_dense_in_every_group(spark):
+    rows = spark.range(200_000).select((F.xxhash64("id") % 1_000_003).alias("k"), (F.col("id") % 3).alias("g")).groupBy("k", "g").count()
+    got = layout.ordered_positions(rows, "g", ["k"]).groupBy("g").agg(F.min("_pos"), F.max("_pos") + 1, F.count("*"), F.count_distinct("_pos"))
+    assert all(r[1] == 0 and r[2] == r[3] == r[4] for r in got.collect())

@@ -31,6 +31,13 @@ def test_hourly_ingest_equals_batch_and_survives_restart(spark):
     assert _same(again.select("window_start", "rows", "late_rows"), expected)
 
 
+def test_hourly_ingest_counts_every_row_of_a_feed_in_shuffled_files(spark, tmp_path):
+    rows = spark.read.parquet(f"{data_dir('odd')}/doc_feed.parquet")
+    rows.repartition(6, "arrival_time").write.parquet(f"{tmp_path}/doc_feed.parquet")
+    got = feed_stream.hourly_ingest(spark, str(tmp_path), storage.work_dir(spark, "t-files"))
+    assert got.agg(F.sum("rows")).first()[0] == rows.select("seq").distinct().count()
+
+
 def test_reject_monitor_equals_reject_summary(spark):
     d = data_dir("odd")
     got = feed_stream.reject_stream_monitor(spark, d)
