@@ -89,6 +89,16 @@ def _describe(width: int, whole_sets: bool):
     return describe
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            sets = [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
+            owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(np.concatenate(sets))], ["id", "shingle"])
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +184,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
     grouped = posts.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = grouped.where("id = leader").select("coordinate", "value", F.col("component").alias("main"))
     grouped = stored(grouped.join(heads.dropDuplicates(["coordinate", "value"]), ["coordinate", "value"]))
-    apart = grouped.where("component <> main").select("coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"))
-    others = grouped.join(apart.select("coordinate", "value").distinct(), ["coordinate", "value"], "left_semi")
+    others = grouped.join(grouped.where("component <> main").select("coordinate", "value").distinct(), ["coordinate", "value"], "left_semi")
+    # Shingles that no other open document holds cannot be common to a pair. They bound its similarity
+    # before sets are compared, which settles heavily edited copies without visiting their whole group.
+    lone = (
+        sets.join(others.select("id").distinct(), "id", "left_semi").select("id", "shingles").mapInArrow(_spread, f"id {kind}, shingle long")
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("lone"))
+    )
+    others = others.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0)))
+    others = stored(others.where(f"100 * common >= {percent} * size").select("coordinate", "value", "id", "leader", "component", "main", "size", "common"))
+    apart = others.where("component <> main").select("coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"), F.col("common").alias("common_a"))
     rest = (
         apart.join(others, ["coordinate", "value"])
-        .where("ca <> component and id <> leader and (component = main or a < id)").where(fits("size_a", percent))
+        .where("ca <> component and id <> leader and (component = main or a < id)")
+        .where(f"100 * least(common, common_a) >= {percent} * (size + size_a - least(common, common_a))")
         .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("collisions")).where(f"collisions >= {MIN_MATCHES - COORDINATES + PREFIX}")
     )
     links = first.unionByName(confirmed(rest.select("a", "b")))
