@@ -36,7 +36,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = listed.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     open_rows = listed.join(repeated, "mark", "left_semi").select("id", "row").distinct()
     cut = F.regexp_extract_all("plain", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    texts = rows.join(open_rows.withColumnRenamed("id", "open_id").withColumnRenamed("row", "open_row"), F.expr("row = open_row and id <=> open_id"), "left_semi")
+    texts = stored(rows.join(open_rows.withColumnRenamed("id", "open_id").withColumnRenamed("row", "open_row"), F.expr("row = open_row and id <=> open_id"), "left_semi").select("id", "row", "plain"))
     level = texts.select("id", "row", F.posexplode(F.when(F.length("plain") > 0, cut).otherwise(F.array(F.lit("")))).alias("at", "block"))
     names, depth, done = stored(_named(level, "block")), 0, None
     while True:
