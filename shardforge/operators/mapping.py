@@ -277,19 +277,6 @@ def validate_json(
     return work.withColumn("doc", F.when(indexed & obj, doc)).withColumn("_errors", errors).drop("_v")
 
 
-def multi_valued_fields(df: DataFrame, mapping: Mapping, raw_col: str = "_raw") -> frozenset[str]:
-    """Declared leaves that hold a JSON array in at least one row: one aggregate pass."""
-    leaves = [f for f in mapping.fields]
-    if not leaves:
-        return frozenset()
-    v = parse_body(raw_col)
-    aggs = [
-        F.max((value_kind(member(v, f.path)) == "array").cast("int")).alias(f"m{i}") for i, f in enumerate(leaves)
-    ]
-    row = df.agg(*aggs).collect()[0]
-    return frozenset(f.name for i, f in enumerate(leaves) if row[f"m{i}"] == 1)
-
-
 def flat_document(doc: Column, mapping: Mapping, multi_valued=frozenset(), sep: str = "_") -> list[Column]:
     """Each declared leaf of a typed document as its own column, named by path."""
     cols = []

@@ -114,7 +114,7 @@ def assign_doc_numbers(
     cell of one shard, which is also the layout the writer wants.
     """
     order_cols = order_cols or ["_key", "_source"]
-    hash_cols = hash_cols or [c for c in order_cols] + [F.spark_partition_id()]
+    hash_cols = hash_cols or list(order_cols)
     cells, _ = spread(df, "shard", num_shards, buckets=buckets, hash_cols=hash_cols)
     return number_rows(cells, "shard", order_cols, running=running)
 

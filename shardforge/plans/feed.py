@@ -20,6 +20,8 @@ from shardforge.operators.numbering import assign_doc_numbers, doc_id_assign, nu
 from shardforge.sources.tables import read_table
 
 FEED = "doc_feed"
+# Fields that hold a list of values; in any other field an array is a type mismatch.
+MULTI_VALUED = frozenset({"tags"})
 HOTSPOT_COUNT = 10
 FIT_SHARD_LIMIT = 1024
 FIT_CHUNK = 64

@@ -20,10 +20,10 @@ from shardforge.functions.paths import exclude_fields
 from shardforge.functions.text import to_source
 from shardforge.operators import layout, lookup
 from shardforge.operators.postings import all_field as all_field_text
-from shardforge.operators.mapping import enable_last_member_wins, error_rows, multi_valued_fields, validate_json
+from shardforge.operators.mapping import enable_last_member_wins, error_rows, validate_json
 from shardforge.plans import catalog, storage
 from shardforge.plans import snapshot as snap
-from shardforge.plans.feed import current_rows, deliveries, feed
+from shardforge.plans.feed import MULTI_VALUED, current_rows, deliveries, feed
 from shardforge.sources.tables import read_table
 from shardforge.sources.templates import Mapping, load_template
 
@@ -47,8 +47,7 @@ def checked_rows(spark: SparkSession, data_dir: str, doc_type: str, template: st
     typed = rows.filter(F.col("doc_type") == doc_type).withColumn("_raw", F.col("body")).withColumn(
         "_key", F.col("doc_key")
     )
-    multi = multi_valued_fields(typed, mapping)
-    return validate_json(typed, mapping, op_col="op", multi_valued=multi), mapping
+    return validate_json(typed, mapping, op_col="op", multi_valued=MULTI_VALUED), mapping
 
 
 def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
@@ -199,7 +198,7 @@ PEOPLE_INDEX = "people-2026"
 PEOPLE_TEMPLATE = "people"
 PROFILE = "profile"
 REVIEW = "review"
-DIFF_CUTOFF = "2026-03-16 00:00:00"
+DIFF_CUTOFF = "2026-03-16T00:00:00Z"
 BULK_SIZE = 10000
 
 

@@ -205,7 +205,7 @@ def write_snapshot(
     )
     out.write.option("compression", COMPRESSION).partitionBy("shard", "segment").parquet(f"{root}/docs")
 
-    stored = spark.read.parquet(f"{root}/docs")
+    stored = spark.read.schema(out.schema).parquet(f"{root}/docs")
     index_parts = []
     norm_parts = []
     for doc_type, mapping in mappings.items():
@@ -263,7 +263,7 @@ def shard_rows(stored: DataFrame, num_shards: int) -> list[dict]:
     stats = stored.groupBy("shard").agg(
         F.count(F.lit(1)).alias("doc_count"),
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("source_bytes"),
-        F.sum(F.col("_hash").cast("decimal(38,0)")).cast("string").alias("checksum"),
+        F.sum(F.xxhash64("_id", "_source").cast("decimal(38,0)")).cast("string").alias("checksum"),
     )
     all_shards = spark.range(num_shards).select(F.col("id").cast("int").alias("shard"))
     rows = (

@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardforge.operators.mapping import enable_last_member_wins, error_rows, multi_valued_fields, validate_json
+from shardforge.operators.mapping import enable_last_member_wins, error_rows, validate_json
 from shardforge.plans import storage
+from shardforge.plans.feed import MULTI_VALUED
 from shardforge.plans.quality import feed_mappings
 from shardforge.sources.tables import read_table
 
@@ -96,15 +97,12 @@ def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_monitor(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Rejected deliveries per (doc_type, field, reason), counted as the feed streams in."""
     enable_last_member_wins(spark)
-    static = read_table(spark, data_dir, FEED).withColumn("_raw", F.col("body"))
     stream = feed_stream(spark, data_dir).dropDuplicates(["seq"]).withColumn("_raw", F.col("body")).withColumn(
         "_key", F.col("doc_key")
     )
     parts = []
     for doc_type, mapping in feed_mappings(spark, data_dir).items():
-        # Which declared fields hold arrays is a property of the mapping's data, taken from the table once.
-        multi = multi_valued_fields(static.filter(F.col("doc_type") == doc_type), mapping)
-        checked = validate_json(stream.filter(F.col("doc_type") == doc_type), mapping, op_col="op", multi_valued=multi)
+        checked = validate_json(stream.filter(F.col("doc_type") == doc_type), mapping, op_col="op", multi_valued=MULTI_VALUED)
         parts.append(error_rows(checked, "seq", "doc_type"))
     errors = parts[0]
     for p in parts[1:]:
