@@ -109,8 +109,11 @@ def drop_shared_lines(documents: DataFrame, min_docs: int = 10, batches: int = 2
     for i in range(batches):
         runs.add(documents.where(F.pmod(F.xxhash64(id_col), F.lit(batches)) == i).select(text_col))
     held = documents.select(F.col(id_col), F.col(text_col)).mapInArrow(_list_lines, f"id {documents.schema[id_col].dataType.simpleString()}, keys array<binary>")
+    # A line in most documents would fill one task, so each line is dealt over min_docs salts. Every frequent
+    # line has at least that many documents, so its copies never outnumber them.
+    frequent = runs.frequent().withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(min_docs - 1).cast("long"))))
     drops = (
-        held.select("id", F.explode("keys").alias("key")).join(runs.frequent(), "key")
+        held.select("id", F.explode("keys").alias("key"), F.pmod(F.xxhash64("id"), F.lit(min_docs)).alias("salt")).join(frequent, ["key", "salt"])
         .groupBy("id").agg(F.collect_set("key").alias("drops")).select(F.col("id").alias("_drop_id"), F.col("drops").alias("_drops"))
     )
     joined = documents.join(drops, documents[id_col].eqNullSafe(drops["_drop_id"]), "left")
