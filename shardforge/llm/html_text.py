@@ -31,20 +31,72 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TRACKED = frozenset("article aside body button dialog div dl fieldset footer form head header html main menu nav ol section select table ul".split())
-ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
+ASIDE = frozenset("aside button dialog footer head menu nav select".split())
+MAIN = frozenset(("article", "main"))
 ASIDE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=[\s\"'_>-]|$)",
     re.I,
 )
+REPLIES = re.compile(r"(?:class|id)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:comments?|disqus)(?=[\s\"'_>-]|$)", re.I)
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 200, 0.2, 0.5
 
 
+def kind(name: str, attributes: str) -> str:
+    """What an element's tag and names say about the text in it."""
+    if name in MAIN:
+        return name
+    if name in ASIDE:
+        return "aside"
+    named = name not in ("html", "body") and ASIDE_NAME.search(attributes)
+    if name == "header":
+        return "aside" if named else "header"
+    if named and REPLIES.search(attributes):
+        return "replies"
+    return "named" if named or name == "form" else ""
+
+
+def places(sizes: list[int], parents: list[int], kinds: list[str]) -> list[bool | None]:
+    """Whether each container is part of the article; None where its place decides nothing.
+
+    ``sizes`` holds the characters outside links that stand directly in each container. A form or a
+    container with a telling name is set aside, unless it holds most of the page: layouts wrap whole
+    pages in them. Replies can outgrow the article, so they count only where no other text is. An
+    article or main element in a container set aside is main text again, an article only if none
+    outside is larger: cards and replies are often marked as articles too.
+    """
+    total, plain = list(sizes), list(sizes)
+    for c in range(len(kinds) - 1, 0, -1):
+        if kinds[c] != "aside":
+            total[parents[c]] += total[c]
+            if kinds[c] not in ("named", "replies"):
+                plain[parents[c]] += plain[c]
+    out: list[bool | None] = [None]
+    final, clear, rival = [False], [True], 0
+    for c in range(1, len(kinds)):
+        clear.append(clear[parents[c]] and kinds[c] not in ("aside", "named", "replies"))
+        if clear[c] and kinds[c] in MAIN:
+            rival = max(rival, plain[c])
+    for c in range(1, len(kinds)):
+        what, place, closed = kinds[c], out[parents[c]], final[parents[c]]
+        if what == "aside" or what == "header" and place is None:
+            place, closed = False, True
+        elif what in MAIN and not closed:
+            place = place is not False or what == "main" or total[c] > rival
+        elif what in ("named", "replies"):
+            most = 2 * total[c] > total[0] and (total[c] >= LONG or not rival)
+            place = place if most and (what == "named" or plain[0] < LONG and rival < SHORT) else False
+        out.append(place)
+        final.append(closed)
+    return out
+
+
 def blocks(page: str) -> list[tuple[str, int, bool | None]]:
     """(text, characters inside links, label) per block; the label is None where the place decides nothing."""
-    out: list[tuple[str, int, bool | None]] = []
+    out: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool | None]] = [("", None)]
+    stack: list[tuple[str, int]] = [("", 0)]
+    sizes, parents, kinds = [0], [0], [""]
     linked, in_link, last_break, at = 0, False, -1, 0
 
     def close() -> None:
@@ -52,6 +104,7 @@ def blocks(page: str) -> list[tuple[str, int, bool | None]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             out.append((text, linked, stack[-1][1]))
+            sizes[stack[-1][1]] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
@@ -76,18 +129,17 @@ def blocks(page: str) -> list[tuple[str, int, bool | None]]:
             in_link = False
             if name in TRACKED and name not in VOID:
                 if not ends:
-                    place = stack[-1][1]
-                    if name in ASIDE or name == "header" and place is None or name not in ("html", "body") and ASIDE_NAME.search(token[4]):
-                        place = False
-                    elif name in ("article", "main") and place is None:
-                        place = True
-                    stack.append((name, place))
+                    sizes.append(0)
+                    parents.append(stack[-1][1])
+                    kinds.append(kind(name, token[4]))
+                    stack.append((name, len(kinds) - 1))
                 elif any(open_name == name for open_name, _ in stack):
                     while stack.pop()[0] != name:
                         pass
     parts.append(page[at:])
     close()
-    return out
+    place = places(sizes, parents, kinds)
+    return [(text, linked, place[home]) for text, linked, home in out]
 
 
 def main_text(page: str) -> str:
