@@ -1,7 +1,7 @@
 """Main text of web pages by two-pass block rules.
 
-The first pass labels each block by its place in the page, link density, length and share of stop
-words. The second gives short blocks that stayed open the label of their nearest decided neighbours.
+The first pass labels each block by its place in the page, link density and length. Stop words only
+speak for a block, as no list has those of every language, and tables and code have none. The second gives short blocks that stayed open the label of their nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ ASIDE_NAME = re.compile(
     re.I,
 )
 REPLIES = re.compile(r"(?:class|id)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:comments?|disqus)(?=[\s\"'_>-]|$)", re.I)
+DENSE = re.compile(r"[\u1100-\u11ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 200, 0.2, 0.5
 
 
@@ -91,8 +93,8 @@ def places(sizes: list[int], parents: list[int], kinds: list[str]) -> list[bool
     return out
 
 
-def blocks(page: str) -> list[tuple[str, int, bool | None]]:
-    """(text, characters inside links, label) per block; the label is None where the place decides nothing."""
+def blocks(page: str) -> list[tuple[str, int, bool | None, int]]:
+    """(text, characters inside links, label, container) per block; the label is None where the place decides nothing."""
     out: list[tuple[str, int, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = [("", 0)]
@@ -139,27 +141,39 @@ def blocks(page: str) -> list[tuple[str, int, bool | None]]:
     parts.append(page[at:])
     close()
     place = places(sizes, parents, kinds)
-    return [(text, linked, place[home]) for text, linked, home in out]
+    return [(text, linked, place[home], home) for text, linked, home in out]
+
+
+def size(text: str) -> int:
+    """Length in letters of an alphabet: a character of a script that writes syllables or words counts as three."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE.findall(text))
+
+
+def stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line."""
     found = blocks(page)
     labels: list[bool | None] = []
-    for text, linked, label in found:
+    room: Counter[int] = Counter()
+    for text, linked, label, home in found:
+        if label is None and linked <= LINK_SHARE * len(text):
+            room[home] += size(text)
+    for text, linked, label, home in found:
         if label is None:
-            words = text.lower().split()
-            stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
             if linked > LINK_SHARE * len(text):
                 label = False
-            elif len(text) >= SHORT:
-                label = stops >= STOP_SHARE or (None if len(text) < LONG else False)
+            elif size(text) >= SHORT:
+                label = room[home] >= LONG or stop_share(text) >= STOP_SHARE or None
         elif label and len(text) < SHORT and linked > 0.9 * len(text):
             label = None
         labels.append(label)
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
-    for i, (text, _, _) in enumerate(found):
+    for i, (text, _, _, _) in enumerate(found):
         label = labels[i]
         if label is None:
             k = bisect_left(decided, i)
