@@ -1,7 +1,9 @@
 """Main text of web pages by two-pass block rules.
 
 The first pass labels each block by its place in the page, link density and length. Stop words only
-speak for a block, as no list has those of every language, and tables and code have none. The second gives short blocks that stayed open the label of their nearest decided neighbours.
+speak for a block, as no list has those of every language, and tables and code have none. The second
+gives short blocks that stayed open the label of the nearest decided block in their container, and
+keeps headings that text of the article follows.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 TRACKED = frozenset("article aside body button dialog div dl fieldset footer form head header html main menu nav ol section select table ul".split())
 ASIDE = frozenset("aside button dialog footer head menu nav select".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=[\s\"'_>-]|$)",
@@ -86,26 +89,34 @@ def places(sizes: list[int], parents: list[int], kinds: list[str]) -> list[bool
         elif what in MAIN and not closed:
             place = place is not False or what == "main" or total[c] > rival
         elif what in ("named", "replies"):
-            most = 2 * total[c] > total[0] and (total[c] >= LONG or not rival)
+            most = 2 * total[c] > total[0] and (total[c] >= LONG or total[c] == total[0])
             place = place if most and (what == "named" or plain[0] < LONG and rival < SHORT) else False
         out.append(place)
         final.append(closed)
     return out
 
 
-def blocks(page: str) -> list[tuple[str, int, bool | None, int]]:
-    """(text, characters inside links, label, container) per block; the label is None where the place decides nothing."""
-    out: list[tuple[str, int, int]] = []
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters inside links
+    place: bool | None  # None where the place decides nothing
+    home: int  # the container it stands in
+    heading: bool
+
+
+def blocks(page: str) -> tuple[list[Block], list[int]]:
+    """The page's blocks, and the parent of each container; parents come before what they hold."""
+    out: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = [("", 0)]
     sizes, parents, kinds = [0], [0], [""]
-    linked, in_link, last_break, at = 0, False, -1, 0
+    linked, in_link, heading, last_break, at = 0, False, False, -1, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, linked, stack[-1][1]))
+            out.append((text, linked, stack[-1][1], heading))
             sizes[stack[-1][1]] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
@@ -128,7 +139,7 @@ def blocks(page: str) -> list[tuple[str, int, bool | None, int]]:
             in_link = not ends if name == "a" else in_link
         else:
             close()
-            in_link = False
+            in_link, heading = False, name in HEADINGS and not ends
             if name in TRACKED and name not in VOID:
                 if not ends:
                     sizes.append(0)
@@ -141,7 +152,7 @@ def blocks(page: str) -> list[tuple[str, int, bool | None, int]]:
     parts.append(page[at:])
     close()
     place = places(sizes, parents, kinds)
-    return [(text, linked, place[home], home) for text, linked, home in out]
+    return [Block(text, linked, place[home], home, heading) for text, linked, home, heading in out], parents
 
 
 def size(text: str) -> int:
@@ -154,33 +165,72 @@ def stop_share(text: str) -> float:
     return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
 
 
-def main_text(page: str) -> str:
-    """The article's blocks in page order, one per line."""
-    found = blocks(page)
-    labels: list[bool | None] = []
-    room: Counter[int] = Counter()
-    for text, linked, label, home in found:
-        if label is None and linked <= LINK_SHARE * len(text):
-            room[home] += size(text)
-    for text, linked, label, home in found:
+def first_pass(found: list[Block], room: list[int]) -> list[bool | None]:
+    """Labels by place, links and length; None for short blocks. ``room`` holds the text of each container."""
+    labels = []
+    for text, linked, label, home, heading in found:
         if label is None:
             if linked > LINK_SHARE * len(text):
-                label = False
+                label = None if heading and len(text) < LONG else False
             elif size(text) >= SHORT:
                 label = room[home] >= LONG or stop_share(text) >= STOP_SHARE or None
         elif label and len(text) < SHORT and linked > 0.9 * len(text):
             label = None
         labels.append(label)
+    return labels
+
+
+def second_pass(found: list[Block], labels: list[bool | None], room: list[int], parents: list[int]) -> list[bool]:
+    """Labels for the blocks that the first pass left open."""
     decided = [i for i, label in enumerate(labels) if label is not None]
-    kept = []
-    for i, (text, _, _, _) in enumerate(found):
-        label = labels[i]
-        if label is None:
+    beside: list[list[int]] = [[] for _ in parents]
+    for i in decided:
+        if found[i].place is not False:
+            beside[found[i].home].append(i)
+    # What each container holds with all containers in it: text, decided blocks and kept blocks.
+    held = [[room[c], len(near), sum(bool(labels[i]) for i in near)] for c, near in enumerate(beside)]
+    for c in range(len(parents) - 1, 0, -1):
+        held[parents[c]] = [a + b for a, b in zip(held[parents[c]], held[c])]
+    scopes = [0]
+    for c in range(1, len(parents)):
+        scopes.append(c if held[c][0] >= LONG or held[c][1] else scopes[parents[c]])
+
+    def nearest(i: int, among: list[int]) -> bool:
+        k = bisect_left(among, i)
+        near = among[max(0, k - 1) : k + 1]
+        return any(labels[j] for j in near if abs(i - j) == min(abs(i - other) for other in near))
+
+    # A page of only a few short lines has nothing to compare them with, and keeps them.
+    any_text = held[0][0] >= LONG or held[0][2] > 0
+    out = [bool(label) for label in labels]
+    for i, block in enumerate(found):
+        if labels[i] is not None or block.heading:
+            continue
+        if block.place:  # a link alone in its block, as in lists of tags
             k = bisect_left(decided, i)
-            label = bool(decided[max(0, k - 1) : k + 1]) and all(labels[j] for j in decided[max(0, k - 1) : k + 1])
-        if label:
-            kept.append(text)
-    return "\n".join(kept)
+            out[i] = bool(decided) and all(labels[j] for j in decided[max(0, k - 1) : k + 1])
+        elif held[scopes[block.home]][2]:
+            out[i] = nearest(i, beside[block.home] or decided)
+        else:
+            out[i] = held[scopes[block.home]][0] >= LONG or not any_text
+    gap = LONG
+    for i in range(len(found) - 1, -1, -1):
+        if found[i].heading and labels[i] is None:
+            out[i] = gap < LONG
+        elif found[i].place is not False:
+            gap = 0 if out[i] else gap + size(found[i].text)
+    return out
+
+
+def main_text(page: str) -> str:
+    """The article's blocks in page order, one per line."""
+    found, parents = blocks(page)
+    room = [0] * len(parents)
+    for text, linked, place, home, _ in found:
+        if place is None and linked <= LINK_SHARE * len(text):
+            room[home] += size(text)
+    labels = second_pass(found, first_pass(found, room), room, parents)
+    return "\n".join(block.text for block, label in zip(found, labels) if label)
 
 
 @F.pandas_udf(StringType())
