@@ -3,7 +3,8 @@
 All rolling word k-grams of the documents are joined with the k-grams of license templates. Hits on
 one diagonal (document position minus template position) vote for one copy of the template. A copy
 with words added or left out spreads over neighbouring diagonals, which are merged. Spans whose
-votes cover enough of the template give the document its label.
+votes cover enough of the template, with the words that tell it from similar ones, give the document
+its label.
 """
 
 from __future__ import annotations
@@ -31,8 +32,24 @@ NOTICES = (
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("cc-by", "this work is licensed under a creative commons attribution license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives license"),
     ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial license"),
 )
+# Words that tell a notice from others of nearly the same wording: a copy has to hold them in one of these
+# forms. The first form stands in the notice, and the others count in its place.
+MARKS = {
+    "gpl": ("gnu general public",),
+    "lgpl": ("gnu lesser general", "gnu library general"),
+    "agpl": ("gnu affero general",),
+    "cc-by": tuple(f"commons attribution {word}" for word in ("license", "licence", "1", "2", "3", "4", "international", "unported", "generic", "cc")),
+    "cc-by-sa": ("commons attribution sharealike", "commons attribution share"),
+    "cc-by-nd": ("commons attribution noderivatives", "commons attribution noderivs", "commons attribution no"),
+    "cc-by-nc": ("commons attribution noncommercial", "commons attribution non"),
+}
 DRIFT, COVER = 3, 0.7
 
 
@@ -52,8 +69,12 @@ def scan_licenses(
     for number, (label, text) in enumerate([*phrases, *notices]):
         words = text.split()
         for at in range(len(words) - K + 1):
-            grams.append((number, number < len(phrases), label, len(words) - K + 1, at, *words[at : at + K]))
-    templates = spark.createDataFrame(grams, "template int, exact boolean, label string, n_grams int, at int, t0 string, t1 string, t2 string")
+            gram = " ".join(words[at : at + K])
+            forms = MARKS.get(label, ()) if number >= len(phrases) else ()
+            marked = gram in forms[:1] or not any(form in text for form in forms[:1])
+            for form in forms if gram in forms[:1] else (gram,):
+                grams.append((number, number < len(phrases), label, len(words) - K + 1, at, marked, *form.split()))
+    templates = spark.createDataFrame(grams, "template int, exact boolean, label string, n_grams int, at int, marked boolean, t0 string, t1 string, t2 string")
     templates = templates.withColumn("gram", F.xxhash64("t0", "t1", "t2"))
 
     rows = documents.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("row"), F.translate(F.coalesce(text_col, F.lit("")), UPPER, LOWER).alias("text"))
@@ -64,18 +85,18 @@ def scan_licenses(
     # The templates are a parameter of a few hundred k-grams, so every task can hold them.
     hits = rolling.join(F.broadcast(templates), "gram").where("w0 = t0 and w1 = t1 and w2 = t2")
     key = ["id", "row", "template", "exact", "label", "n_grams"]
-    diagonals = hits.groupBy(*key, (F.col("pos") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("votes"))
+    diagonals = hits.groupBy(*key, (F.col("pos") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("votes"), F.max("marked").alias("marked"))
     by_place = Window.partitionBy("id", "row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_place) > DRIFT), F.lit(True))
     merged = (
         diagonals.withColumn("place", F.sum(apart.cast("int")).over(by_place)).groupBy(*key, "place")
-        .agg(F.min("diagonal").alias("start"), (F.size(F.array_distinct(F.flatten(F.collect_list("votes")))) / F.col("n_grams")).alias("cover"))
+        .agg(F.min("diagonal").alias("start"), F.max("marked").alias("marked"), (F.size(F.array_distinct(F.flatten(F.collect_list("votes")))) / F.col("n_grams")).alias("cover"))
     )
     base = F.col("exact") & (F.col("cover") == 1)
     joined_labels = lambda keep: F.array_join(F.array_sort(F.collect_set(F.when(keep, F.col("label")))), ",")
     found = merged.groupBy("id", "row").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"), F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        joined_labels(base).alias("base_labels"), joined_labels(base | ~F.col("exact") & (F.col("cover") >= COVER)).alias("labels"), F.max("cover").alias("score"),
+        joined_labels(base).alias("base_labels"), joined_labels(base | ~F.col("exact") & F.col("marked") & (F.col("cover") >= COVER)).alias("labels"), F.max("cover").alias("score"),
     ).withColumnsRenamed({"id": "_id", "row": "_row"})
     counted = rows.select("id", "row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
     return counted.join(found, F.expr("row = _row and id <=> _id"), "left").select(

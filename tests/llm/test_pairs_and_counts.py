@@ -136,6 +136,21 @@ def test_license_phrases_and_changed_notices(spark):
     assert {r["labels"] for r in got if r["id"] == 8} == {"mit"}
 
 
+def test_notices_of_nearly_the_same_wording(spark):
+    work = "This work is licensed under a Creative Commons "
+    terms = "is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    want = {
+        work + "Attribution 4.0 International License": "cc-by", work + "Attribution License.": "cc-by",
+        work + "Attribution-ShareAlike 4.0 International License.": "cc-by-sa", work + "Attribution-Share Alike 3.0 Unported License": "cc-by-sa",
+        work + "Attribution-NonCommercial 4.0 International License": "cc-by-nc", work + "Attribution-Non-Commercial-ShareAlike 3.0 License": "cc-by-nc",
+        work + "Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+        f"This program {terms}General Public License": "gpl", f"This library {terms}Lesser General Public License": "lgpl",
+        f"This program {terms}Lesser General Public License": "lgpl", f"This program {terms}Affero General Public License": "agpl",
+    }
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert {list(want)[r["id"]]: r["labels"] for r in got} == want
+
+
 def test_source_targets_fill_the_level(spark):
     sizes = {"a": 100, "b": 1000, "c": 10, "d": 500, "é": 50, None: 40}
     got = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (3, 1, 2), 1.5, 2.0).collect()}
