@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardforge.llm.shared import stored
+
 # Declared field types and the Spark type a typed value takes.
 FIELD_TYPES: dict[str, T.DataType] = {
     "string": T.StringType(),
@@ -278,12 +280,12 @@ def _variant_map(col: Column) -> Column:
     return F.try_variant_get(col, "$", "map<string,variant>")
 
 
-def template_fields(templates: DataFrame, max_depth: int = 16) -> DataFrame:
+def template_fields(templates: DataFrame) -> DataFrame:
     """One row per declared leaf field of every type of every current template.
 
-    Objects are walked through their ``properties`` level by level; the loop
-    stops when a level has no object left (a small action on the templates
-    table), or raises beyond ``max_depth``.
+    Objects are walked through their ``properties`` level by level. The objects
+    of each level are stored, so the plan stays short; the loop stops when a
+    level has none left.
     """
     t = latest_templates(templates)
     types = t.select(
@@ -302,14 +304,14 @@ def template_fields(templates: DataFrame, max_depth: int = 16) -> DataFrame:
         F.explode(_variant_map(F.col("props"))).alias("name", "spec"),
     )
     leaves = []
-    for _ in range(max_depth):
+    while True:
         level = level.withColumn("path", F.concat("prefix", "name")).withColumn(
             "is_object",
             F.try_variant_get("spec", "$.properties", "variant").isNotNull()
             & F.try_variant_get("spec", "$.type", "string").isNull(),
         )
         leaves.append(level.filter(~F.col("is_object")))
-        nested = level.filter("is_object")
+        nested = stored(level.filter("is_object"))
         if nested.isEmpty():
             break
         level = nested.select(
@@ -317,8 +319,6 @@ def template_fields(templates: DataFrame, max_depth: int = 16) -> DataFrame:
             F.concat("path", F.lit(".")).alias("prefix"),
             F.explode(_variant_map(F.variant_get("spec", "$.properties", "variant"))).alias("name", "spec"),
         )
-    else:
-        raise ValueError(f"template properties nest deeper than {max_depth} levels")
     out = leaves[0]
     for extra in leaves[1:]:
         out = out.unionByName(extra)
