@@ -7,11 +7,10 @@ checks go through these helpers, on the driver.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm(spark: SparkSession):
@@ -92,32 +91,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in _fs(spark, path).listStatus(_path(spark, path)))
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """A fully qualified URI for ``path`` on its file system."""
-    fs = _fs(spark, path)
-    return str(fs.makeQualified(_path(spark, path)).toString())
-
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which the driver and all executors share.
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs, under the cluster's shared checkpoint folder.
-
-    The shared folder is ``spark.checkpoint.dir`` as the session reports it.
-    Only when none is configured (a local session, as in tests) is a new
-    local folder made and set as the checkpoint folder.
+    Clusters name it in ``spark.checkpoint.dir``. A local session without one
+    (as in tests) gets a new temporary folder; a cluster without one is an error.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="shardforge-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    base = base.rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shardforge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs, under the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.sep in path[:1]
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, so it survives lost executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardforge.llm.shared import stored
+from shardforge.plans.storage import stored
 
 # Declared field types and the Spark type a typed value takes.
 FIELD_TYPES: dict[str, T.DataType] = {
