@@ -79,13 +79,17 @@ def is_missing(x: Column) -> Column:
 
 
 def value_kind(x: Column) -> Column:
-    """JSON kind of a variant value: string, integer, number, boolean, object, array; null for null."""
+    """JSON kind of a variant value: string, integer, number, boolean, object, array; null for null.
+
+    An integer is written without fraction or exponent. One that fits 64 bits is held as such, so a
+    decimal of up to 18 digits was written with a fraction, even if that is zero.
+    """
     k = F.schema_of_variant(x)
     return (
         F.when(is_missing(x), F.lit(None))
         .when(k == "STRING", "string")
         .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(k.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(k.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), "number")
         .when(k == "BOOLEAN", "boolean")
         .when(k.startswith("OBJECT"), "object")
