@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from shardforge.operators.numbering import number_rows, spread
+from shardforge.plans.storage import stored
 
 
 def ordered_positions(
@@ -72,55 +74,41 @@ def segment_sizes(df: DataFrame, bytes_col: str = "_bytes") -> DataFrame:
     )
 
 
-_PLAN_SCHEMA = T.StructType(
-    [
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("segment", T.LongType()),
-        T.StructField("merged", T.LongType()),
-    ]
-)
-
-
-def _pack(pdf):
-    """Greedy packing of one shard's segments in ascending order."""
-    import pandas as pd
-
-    pdf = pdf.sort_values("segment")
-    merged = []
-    group = -1
-    total = None
-    cap = int(pdf["_cap"].iloc[0]) if len(pdf) else 0
-    for b in pdf["bytes"].tolist():
-        b = int(b)
-        if total is not None and total + b <= cap:
-            total += b
-        else:
-            group += 1
-            total = b
-        merged.append(group)
-    return pd.DataFrame(
-        {"shard": pdf["shard"].astype("int32").values, "segment": pdf["segment"].astype("int64").values,
-         "merged": pd.Series(merged, dtype="int64").values}
-    )
-
-
-def merge_plan(sizes: DataFrame, max_segment_bytes: int) -> DataFrame:
+def merge_plan(sizes: DataFrame, max_segment_bytes: int, num_shards: int) -> DataFrame:
     """Map each (shard, segment) to its merged group: adjacent segments packed while within the cap.
 
-    Packing is a sequential scan, so it runs per shard with ``applyInPandas``
-    over segment metadata only (one row per flushed segment, never documents).
+    Packing is greedy: a group takes segments until the next one would pass the cap. Where a group ends
+    depends only on where it starts, so the step is split in two. First every segment finds the start of the
+    next group, had it opened one itself: the number of segments that end within the cap from its own
+    start. Then the starts are followed from each shard's first segment, doubling the stride in every
+    pass. Both work on cells of segments, so no task holds a shard's whole list.
     """
-    return (
-        sizes.select("shard", "segment", "bytes")
-        .withColumn("_cap", F.lit(int(max_segment_bytes)).cast("long"))
-        .groupBy("shard")
-        .applyInPandas(_pack, _PLAN_SCHEMA)
-    )
-
-
-def merged_segments(sizes: DataFrame, max_segment_bytes: int) -> DataFrame:
+    def cells(rows: DataFrame, order: str) -> DataFrame:
+        return stored(spread(rows, "shard", num_shards, range_col=order)[0])
+
+    by_segment = cells(sizes.select("shard", "segment", "bytes"), "segment")
+    placed = stored(number_rows(by_segment, "shard", ["segment"], pos_col="pos", running={"start": F.col("bytes")}).select("shard", "segment", "bytes", "pos", "start"))
+    ends = placed.select("shard", "pos", (F.col("start") + F.col("bytes")).alias("at"), F.lit(1).alias("ended"))
+    limits = placed.select("shard", "pos", (F.col("start") + F.lit(max_segment_bytes)).alias("at"), F.lit(0).alias("ended"))
+    along = number_rows(cells(ends.unionByName(limits), "at"), "shard", ["at", F.desc("ended")], running={"fitting": F.col("ended")})
+    jumps = along.where("ended = 0").select("shard", "pos", F.greatest("fitting", F.col("pos") + 1).alias("to"))
+    jumps = stored(jumps.join(placed.select("shard", F.col("pos").alias("to")), ["shard", "to"]))
+    starts = placed.where("pos = 0").select("shard", "pos")
+    while True:
+        further = stored(starts.join(jumps, ["shard", "pos"]).select("shard", F.col("to").alias("pos")))
+        if further.isEmpty():
+            break
+        starts = starts.unionByName(further)
+        jumps = stored(jumps.join(jumps.select("shard", F.col("pos").alias("to"), F.col("to").alias("far")), ["shard", "to"]).select("shard", "pos", F.col("far").alias("to")))
+    opened = placed.join(starts.withColumn("opens", F.lit(1)), ["shard", "pos"], "left").fillna(0, ["opens"])
+    counted = number_rows(cells(opened, "pos"), "shard", ["pos"], pos_col="_pos", running={"groups": F.col("opens")})
+    return counted.select("shard", "segment", (F.col("groups") + F.col("opens") - 1).alias("merged"))
+
+
+def merged_segments(sizes: DataFrame, max_segment_bytes: int, num_shards: int) -> DataFrame:
     """Rows ``(shard, merged, first_segment, last_segment, segments, doc_count, bytes)``."""
-    plan = merge_plan(sizes, max_segment_bytes)
+    sizes = stored(sizes)
+    plan = merge_plan(sizes, max_segment_bytes, num_shards)
     return (
         sizes.join(plan, ["shard", "segment"])
         .groupBy("shard", "merged")

@@ -317,7 +317,7 @@ def segment_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_merge(spark: SparkSession, data_dir: str, max_segment_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
     """Flushed segments packed greedily, per shard, into merged groups within the cap."""
-    merged = layout.merged_segments(flushed_segments(spark, data_dir), max_segment_bytes)
+    merged = layout.merged_segments(flushed_segments(spark, data_dir), max_segment_bytes, FLUSH_SHARDS)
     return merged.select(
         F.col("shard").cast("int"), F.col("merged").cast("long"), "first_segment", "last_segment",
         F.col("segments").cast("long"), "doc_count", "bytes",
@@ -328,7 +328,7 @@ def segment_layout_report(spark: SparkSession, data_dir: str, num_shards: int =
                           max_segment_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
     """Per shard: flushed segments, merged groups, the largest group and groups above the cap."""
     sizes = flushed_segments(spark, data_dir, num_shards)
-    merged = layout.merged_segments(sizes, max_segment_bytes)
+    merged = layout.merged_segments(sizes, max_segment_bytes, num_shards)
     per = merged.groupBy("shard").agg(
         F.sum("segments").alias("flushed"),
         F.count(F.lit(1)).alias("merged"),

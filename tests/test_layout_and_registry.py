@@ -1,6 +1,7 @@
 """Segment layout, template resolution and keyed sources, checked by brute force on small inputs."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,34 @@ def _flush_brute(rows, shards=4, flush=65536):
     return out
 
 
+def greedy_groups(sizes: list[int], cap: int) -> list[int]:
+    """Group number of each segment when every group takes segments until the next one would pass the cap."""
+    groups, total = [], None
+    for size in sizes:
+        if total is not None and total + size <= cap:
+            total += size
+            groups.append(groups[-1])
+        else:
+            total = size
+            groups.append(groups[-1] + 1 if groups else 0)
+    return groups
+
+
+def test_merge_plan_equals_greedy_packing(spark):
+    rng, cap = random.Random(8), 100
+    shards = {
+        0: [rng.choice((0, 1, 7, 30, 60, 99, 100, 101, 400)) for _ in range(300)],
+        1: [100] * 40,
+        2: [5],
+        4: [1] * 250,
+    }
+    # Segment numbers may skip.
+    rows = [(shard, 3 * i, size) for shard, sizes in shards.items() for i, size in enumerate(sizes)]
+    plan = layout.merge_plan(spark.createDataFrame(rows, "shard int, segment long, bytes long"), cap, num_shards=6).collect()
+    for shard, sizes in shards.items():
+        assert [r["merged"] for r in sorted(plan) if r["shard"] == shard] == greedy_groups(sizes, cap)
+
+
 def test_segment_flush_and_merge_brute_force(spark):
     d = data_dir("sf0.001")
     raw = (spark.read.parquet(f"{d}/doc_feed.parquet")
