@@ -9,12 +9,14 @@ Layout under a destination root::
         postings/shard=<k>/*.parquet            _type, doc_no, field, term, tf, positions
         norms/shard=<k>/*.parquet               _type, doc_no, field, length
         rejects/*.parquet                       rows refused by validation
+        versions/*.parquet                      feed builds: each key's current row, deletes included
+        files/*.parquet                         every data file above with its size, shard, segment and contents
 
 Every build writes under a fresh ``build_id`` and is invisible until its
 manifest is renamed into place, so a stopped build leaves nothing readable
-and never disturbs other snapshots. A restore reads only the files its
-manifest lists. The driver handles only the manifest and per-shard or
-per-file statistics, never documents.
+and never disturbs other snapshots. The manifest holds the options, mappings
+and one row per shard; the file list is the ``files`` table beside it. The
+driver handles only the manifest, never documents or their statistics per file.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardforge.operators.numbering import assign_doc_numbers, doc_id_assign
+from shardforge.operators.numbering import doc_id_assign, number_rows, spread
 from shardforge.operators.postings import field_norms, keyword_postings, text_postings
-from shardforge.operators.layout import merge_plan
+from shardforge.operators.layout import flush_segments, merge_plan, segment_sizes
 from shardforge.plans import storage
 from shardforge.functions.text import from_source
 from shardforge.sources.templates import Mapping
@@ -149,6 +151,29 @@ class Staged:
     manifest: dict
 
 
+def number_documents(docs: DataFrame, opts: BuildOptions) -> DataFrame:
+    """Documents numbered 0, 1, ... per shard and cut into segments, spread over many tasks per shard.
+
+    The order within a shard is that of the column ``_order`` if there is one, else it is fixed by a hash.
+    With ``flush_bytes``, a segment begins when the bytes before a document pass a multiple of it; with
+    ``max_segment_bytes``, adjacent segments are then merged up to that size.
+    """
+    order = ["_order"] if "_order" in docs.columns else ["_type", "_key", "_source"]
+    range_col = order[0] if len(order) == 1 else None
+    cells, _ = spread(docs, "shard", opts.num_shards, buckets=opts.tasks_per_shard, hash_cols=order, range_col=range_col)
+    running = {"_before": F.col("_bytes")} if opts.flush_bytes else None
+    numbered = number_rows(cells, "shard", order, running=running)
+    if not opts.flush_bytes:
+        return numbered.withColumn("segment", F.lit(0).cast("long"))
+    flushed = flush_segments(numbered, opts.flush_bytes)
+    if not opts.max_segment_bytes:
+        return flushed
+    # Documents are read twice, for the sizes and for the merged numbers, so they must not be computed twice.
+    flushed = storage.stored(flushed)
+    plan = merge_plan(segment_sizes(flushed), opts.max_segment_bytes, opts.num_shards)
+    return flushed.join(plan, ["shard", "segment"]).drop("segment").withColumnRenamed("merged", "segment")
+
+
 def write_snapshot(
     docs: DataFrame,
     dest: str,
@@ -158,15 +183,17 @@ def write_snapshot(
     opts: BuildOptions,
     *,
     rejects: DataFrame | None = None,
+    versions: DataFrame | None = None,
     commit: bool = True,
     extra: dict | None = None,
 ) -> "Snapshot | Staged":
     """Write one snapshot: documents per shard, postings, norms, rejects, then the manifest.
 
     ``docs`` has the columns of :func:`stored_documents` (several document
-    types may be unioned). Documents are numbered per shard over
-    ``shards x tasks_per_shard`` tasks; each task writes one cell of one
-    shard. Nothing is visible until the manifest is committed.
+    types may be unioned). It may also have ``_order``, a number that orders the
+    documents of a shard, and ``_bytes``, the size that a document counts with
+    (default: that of its stored text). Nothing is visible until the manifest is
+    committed.
     """
     opts.check()
     spark = docs.sparkSession
@@ -178,27 +205,8 @@ def write_snapshot(
     build_id = new_build_id()
     root = build_root(dest, index, build_id)
 
-    placed = docs.withColumn("_bytes", F.octet_length("_source").cast("int"))
-    running = {"_before": F.col("_bytes").cast("long")} if opts.flush_bytes else None
-    numbered = assign_doc_numbers(
-        placed, opts.num_shards, order_cols=["_type", "_key", "_source"],
-        buckets=opts.tasks_per_shard, running=running,
-    )
-    numbered = doc_id_assign(numbered, opts.id_mode)
-    if opts.flush_bytes:
-        numbered = numbered.withColumn("_flushed", F.floor(F.col("_before") / F.lit(opts.flush_bytes)).cast("long"))
-        if opts.max_segment_bytes:
-            sizes = numbered.groupBy("shard", F.col("_flushed").alias("segment")).agg(
-                F.count(F.lit(1)).alias("doc_count"), F.sum("_bytes").cast("long").alias("bytes")
-            )
-            plan = merge_plan(sizes, opts.max_segment_bytes).select(
-                "shard", F.col("segment").alias("_flushed"), F.col("merged").alias("segment")
-            )
-            numbered = numbered.join(F.broadcast(plan), ["shard", "_flushed"], "left")
-        else:
-            numbered = numbered.withColumn("segment", F.col("_flushed"))
-    else:
-        numbered = numbered.withColumn("segment", F.lit(0).cast("long"))
+    size = F.col("_bytes") if "_bytes" in docs.columns else F.octet_length("_source")
+    numbered = doc_id_assign(number_documents(docs.withColumn("_bytes", size.cast("long")), opts), opts.id_mode)
     out = numbered.select(
         "doc_no", "_id", "_key", "_type", "_version", "_source", "_bytes",
         F.xxhash64("_id", "_source").alias("_hash"), "values", "shard", F.col("segment").cast("long"),
@@ -217,10 +225,14 @@ def write_snapshot(
         kw = keyword_postings(typed, mapping, carry).withColumn("positions", F.lit(None).cast("array<int>"))
         index_parts.append(kw.unionByName(text_postings(typed, mapping, carry)))
         norm_parts.append(field_norms(typed, mapping, carry))
-    _union(index_parts).write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/postings")
-    _union(norm_parts).write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/norms")
-    if rejects is not None:
-        rejects.write.option("compression", COMPRESSION).parquet(f"{root}/rejects")
+    postings, norms = _union(index_parts), _union(norm_parts)
+    postings.write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/postings")
+    norms.write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/norms")
+    schemas = {"docs": out.schema, "postings": postings.schema, "norms": norms.schema}
+    for name, table in (("rejects", rejects), ("versions", versions)):
+        if table is not None:
+            table.write.option("compression", COMPRESSION).parquet(f"{root}/{name}")
+            schemas[name] = table.schema
 
     manifest = {
         "format_version": FORMAT_VERSION,
@@ -243,7 +255,7 @@ def write_snapshot(
         "created_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
         **(extra or {}),
     }
-    manifest.update(_describe(spark, root, opts.num_shards, rejects is not None))
+    manifest.update(_describe(spark, root, opts.num_shards, schemas))
     staged = Staged(dest, index, build_id, manifest)
     if not commit:
         return staged
@@ -257,109 +269,59 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def shard_rows(stored: DataFrame, num_shards: int) -> list[dict]:
-    """Per-shard statistics of written documents, every shard 0..n-1 listed."""
-    spark = stored.sparkSession
-    stats = stored.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("doc_count"),
-        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("source_bytes"),
-        F.sum(F.xxhash64("_id", "_source").cast("decimal(38,0)")).cast("string").alias("checksum"),
-    )
-    all_shards = spark.range(num_shards).select(F.col("id").cast("int").alias("shard"))
-    rows = (
-        all_shards.join(F.broadcast(stats) if num_shards <= 100000 else stats, "shard", "left")
-        .select(
-            "shard",
-            F.coalesce("doc_count", F.lit(0)).cast("long").alias("doc_count"),
-            F.coalesce("source_bytes", F.lit(0)).cast("long").alias("source_bytes"),
-            F.coalesce("checksum", F.lit("0")).alias("checksum"),
-        )
-        .withColumn("status", F.when(F.col("doc_count") == 0, "empty").otherwise("ok"))
-        .orderBy("shard")
-        .collect()
-    )
-    return [r.asDict() for r in rows]
-
-
-def _describe(spark: SparkSession, root: str, num_shards: int, with_rejects: bool) -> dict:
-    docs_dir = f"{root}/docs"
-    files: dict[str, list] = {}
-    doc_files = storage.list_files(spark, docs_dir)
-    if doc_files:
-        stored = spark.read.parquet(docs_dir)
-        per_file = (
-            stored.select(
-                "shard", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")
-            )
-            .groupBy("path", "size", "shard")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .collect()
-        )
-        files["docs"] = sorted(
-            ({"path": _relative(r["path"], root), "size": int(r["size"]), "shard": int(r["shard"]),
-              "rows": int(r["rows"])} for r in per_file),
-            key=lambda f: f["path"],
+FILES_SCHEMA = "table string, path string, size long, shard int, segment long, rows long, source_bytes long, checksum decimal(38,0)"
+
+
+def data_files(spark: SparkSession, root: str, schemas: dict[str, T.StructType], text_hash: bool = False) -> DataFrame:
+    """One row per data file of a build: its table, path, size, shard, segment and what it holds.
+
+    Contents are counted from the written data in one pass. The checksum adds up the documents' stored
+    hashes, or with ``text_hash`` hashes of the text itself.
+    """
+    found = []
+    for name, schema in schemas.items():
+        docs = name == "docs"
+        rows = spark.read.schema(schema).parquet(f"{root}/{name}").select(
+            F.substring_index("_metadata.file_path", f"{root.rsplit('/', 1)[1]}/", -1).alias("path"), F.col("_metadata.file_size").alias("size"),
+            *[F.col(c) if c in schema.names else F.lit(None).cast(t).alias(c) for c, t in (("shard", "int"), ("segment", "long"))],
+            F.col("_bytes").alias("_b") if docs else F.lit(0).alias("_b"),
+            (F.xxhash64("_id", "_source") if text_hash else F.col("_hash")).alias("_h") if docs else F.lit(0).alias("_h"),
         )
-        shards = shard_rows(stored, num_shards)
-        schema = stored.schema.json()
-    else:
-        files["docs"] = []
-        shards = [
-            {"shard": s, "doc_count": 0, "source_bytes": 0, "checksum": "0", "status": "empty"}
-            for s in range(num_shards)
-        ]
-        schema = DOCS_SCHEMA.json()
-    tables = {"docs": schema}
-    for name in ("postings", "norms") + (("rejects",) if with_rejects else ()):
-        listed = storage.list_files(spark, f"{root}/{name}")
-        files[name] = [{"path": _relative(p, root), "size": s} for p, s in listed]
-        tables[name] = spark.read.parquet(f"{root}/{name}").schema.json() if listed else None
+        found.append(rows.groupBy(F.lit(name).alias("table"), "path", "size", "shard", "segment").agg(
+            F.count("*").alias("rows"), F.sum("_b").cast("long").alias("source_bytes"), F.sum(F.col("_h").cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum")))
+    return _union(found)
+
+
+def shard_rows(files: DataFrame, num_shards: int) -> list[dict]:
+    """Documents, bytes, checksum and status per shard from the file list, every shard 0..n-1 listed."""
+    stats = files.where("table = 'docs'").groupBy("shard").agg(*[F.sum(c).alias(c) for c in ("rows", "source_bytes", "checksum")])
+    shards = files.sparkSession.range(num_shards).select(F.col("id").cast("int").alias("shard"))
+    rows = shards.join(stats, "shard", "left").fillna(0).orderBy("shard").collect()
+    return [
+        {"shard": r["shard"], "doc_count": r["rows"], "source_bytes": r["source_bytes"], "checksum": str(r["checksum"]), "status": "ok" if r["rows"] else "empty"}
+        for r in rows
+    ]
+
+
+def _describe(spark: SparkSession, root: str, num_shards: int, schemas: dict[str, T.StructType], text_hash: bool = False) -> dict:
+    """Write the file list of a build and return the manifest's part on it."""
+    data_files(spark, root, schemas, text_hash).write.parquet(f"{root}/files")
+    files = spark.read.schema(FILES_SCHEMA).parquet(f"{root}/files")
+    counts = {r["table"]: r["count"] for r in files.groupBy("table").count().collect()}
+    shards = shard_rows(files, num_shards)
     return {
-        "files": files,
-        "tables": tables,
+        "tables": {name: {"schema": schema.jsonValue(), "files": counts.get(name, 0)} for name, schema in schemas.items()},
         "shards": shards,
         "doc_count": sum(s["doc_count"] for s in shards),
     }
 
 
-def _bare(path: str) -> str:
-    """A path without its scheme and leading slashes, so ``file:/x`` and ``file:///x`` compare equal."""
-    if "://" in path:
-        path = path.split("://", 1)[1]
-    elif path.startswith("file:"):
-        path = path[len("file:"):]
-    return path.lstrip("/")
-
-
-def _relative(path: str, root: str) -> str:
-    p, r = _bare(path), _bare(root)
-    idx = p.find(r)
-    return p[idx + len(r):].lstrip("/") if idx >= 0 else p
-
-
 def commit_snapshot(spark: SparkSession, staged: Staged) -> "Snapshot":
     """Make a written build visible by renaming its manifest into place."""
     storage.write_text_atomic(spark, manifest_path(staged.dest, staged.index), json.dumps(staged.manifest, indent=1))
     return open_snapshot(spark, staged.dest, staged.index)
 
 
-DOCS_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_no", T.LongType()),
-        T.StructField("_id", T.StringType()),
-        T.StructField("_key", T.StringType()),
-        T.StructField("_type", T.StringType()),
-        T.StructField("_version", T.LongType()),
-        T.StructField("_source", T.StringType()),
-        T.StructField("_bytes", T.IntegerType()),
-        T.StructField("_hash", T.LongType()),
-        T.StructField("values", T.StructType([])),
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("segment", T.LongType()),
-    ]
-)
-
-
 # -------------------------------------------------------------------- restore
 
 @dataclass
@@ -387,27 +349,16 @@ class Snapshot:
         t = doc_type or self.manifest["doc_type"] or self.manifest["doc_types"][0]
         return T.StructType.fromJson(json.loads(self.manifest["doc_schemas"][t]))
 
-    def _table(self, name: str, partitioned: bool = True) -> DataFrame:
-        schema_json = self.manifest["tables"].get(name)
-        listed = self.manifest["files"].get(name, [])
-        if schema_json is None:
-            if name == "docs":
-                schema = DOCS_SCHEMA
-            else:
-                raise ValueError(f"snapshot {self.index!r} has no {name} table")
-        else:
-            schema = T.StructType.fromJson(json.loads(schema_json))
-        if not listed:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.root}/{name}"
-        paths = [f"{self.root}/{f['path']}" for f in listed]
-        reader = self.spark.read.schema(schema)
-        if partitioned:
-            reader = reader.option("basePath", base)
-        return reader.parquet(*paths)
+    def schemas(self) -> dict[str, T.StructType]:
+        return {name: T.StructType.fromJson(t["schema"]) for name, t in self.manifest["tables"].items()}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self.manifest["tables"]:
+            raise ValueError(f"snapshot {self.index!r} has no {name} table")
+        return self.spark.read.schema(self.schemas()[name]).parquet(f"{self.root}/{name}")
 
     def docs(self) -> DataFrame:
-        """All stored documents; fails when a listed file is missing."""
+        """All stored documents."""
         return self._table("docs")
 
     def postings(self) -> DataFrame:
@@ -417,7 +368,15 @@ class Snapshot:
         return self._table("norms")
 
     def rejects(self) -> DataFrame:
-        return self._table("rejects", partitioned=False)
+        return self._table("rejects")
+
+    def versions(self) -> DataFrame:
+        """Each key's current feed row, deletes included: what a later build merges changes with."""
+        return self._table("versions")
+
+    def files(self) -> DataFrame:
+        """Every data file of the snapshot with its size, shard, segment and contents."""
+        return self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.root}/files")
 
     def shards(self) -> DataFrame:
         """The manifest's shard rows as a table."""
@@ -435,11 +394,12 @@ def open_snapshot(spark: SparkSession, dest: str, index: str) -> Snapshot:
         raise SnapshotMissing(f"no snapshot {index!r} at {dest}")
     manifest = json.loads(storage.read_text(spark, mpath))
     snap = Snapshot(spark, dest, index, manifest)
-    present = {_relative(p, snap.root) for p, _ in storage.list_files(spark, snap.root)}
-    missing = [f["path"] for name in ("docs", "postings", "norms", "rejects")
-               for f in manifest["files"].get(name, []) if f["path"] not in present]
-    if missing:
-        raise FileNotFoundError(f"snapshot {index!r} lists missing files: {missing[:5]}")
+    for name, listed in manifest["tables"].items():
+        present = snap._table(name).inputFiles() if listed["files"] else []
+        if len(present) < listed["files"]:
+            held = {p.rsplit(f"{manifest['build_id']}/", 1)[-1] for p in present}
+            missing = [r["path"] for r in snap.files().where(F.col("table") == name).select("path").toLocalIterator() if r["path"] not in held]
+            raise FileNotFoundError(f"snapshot {index!r} lists missing files: {missing[:5]}")
     return snap
 
 
@@ -481,15 +441,12 @@ def publish_snapshot(spark: SparkSession, src_dest: str, index: str, dest: str)
         raise FileExistsError(f"snapshot {index!r} already exists at {dest}")
     build_id = new_build_id()
     root = build_root(dest, index, build_id)
-    src.docs().write.option("compression", COMPRESSION).partitionBy("shard", "segment").parquet(f"{root}/docs")
-    for name in ("postings", "norms"):
-        if src.manifest["files"].get(name):
-            src._table(name).write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/{name}")
-    if src.manifest["files"].get("rejects"):
-        src.rejects().write.option("compression", COMPRESSION).parquet(f"{root}/rejects")
+    folders = {"docs": ["shard", "segment"], "postings": ["shard"], "norms": ["shard"]}
+    for name in src.manifest["tables"]:
+        src._table(name).write.option("compression", COMPRESSION).partitionBy(*folders.get(name, [])).parquet(f"{root}/{name}")
     manifest = dict(src.manifest)
     manifest.update({"build_id": build_id, "root": root, "published_from": src.root})
-    manifest.update(_describe(spark, root, src.num_shards, bool(src.manifest["files"].get("rejects"))))
+    manifest.update(_describe(spark, root, src.num_shards, src.schemas(), text_hash=True))
     expected = {s["shard"]: (s["doc_count"], s["checksum"]) for s in src.manifest["shards"]}
     got = {s["shard"]: (s["doc_count"], s["checksum"]) for s in manifest["shards"]}
     if expected != got:
