@@ -164,9 +164,12 @@ def doc_id_assign_job(spark: SparkSession, data_dir: str, num_shards: int = 16)
 
 
 def listing_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing deliveries that carry a body, each once, with the body's UTF-8 size."""
-    rows = deliveries(spark, data_dir).filter((F.col("doc_type") == "listing") & F.col("body").isNotNull())
-    return rows.withColumn("_bytes", F.octet_length("body").cast("long"))
+    """(seq, doc_key, routing, _bytes) of the listing deliveries that carry a body, each once.
+
+    Only the body's UTF-8 size is kept, before repeats are dropped, so no body is shuffled.
+    """
+    rows = feed(spark, data_dir).filter((F.col("doc_type") == "listing") & F.col("body").isNotNull())
+    return rows.select("seq", "doc_key", "routing", F.octet_length("body").cast("long").alias("_bytes")).dropDuplicates(["seq"])
 
 
 def routing_hotspots(spark: SparkSession, data_dir: str, k: int = HOTSPOT_COUNT) -> DataFrame:

@@ -11,7 +11,7 @@ written last.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from shardforge.operators.postings import all_field as all_field_text
 from shardforge.operators.mapping import enable_last_member_wins, error_rows, validate_json
 from shardforge.plans import catalog, storage
 from shardforge.plans import snapshot as snap
-from shardforge.plans.feed import MULTI_VALUED, current_rows, deliveries, feed
+from shardforge.plans.feed import FLUSH_BYTES, FLUSH_SHARDS, MAX_SEGMENT_BYTES, MULTI_VALUED, current_rows, deliveries, feed
 from shardforge.sources.tables import read_table
 from shardforge.sources.templates import Mapping, load_template
 
@@ -32,22 +32,24 @@ MARKET_TEMPLATE = "market"
 LISTING = "listing"
 MARKET_SHARDS = 16
 LOOKUP_FIELDS = ["title", "category", "price"]
-
-
-def listing_mapping(spark: SparkSession, data_dir: str) -> Mapping:
-    return load_template(read_table(spark, data_dir, "index_templates"), MARKET_TEMPLATE).mapping(LISTING)
+FEED_COLUMNS = ("seq", "doc_type", "doc_key", "routing", "op", "version", "arrival_time")
+VERSION_COLUMNS = ("doc_key", "op", "version", "arrival_time", "seq")
 
 
 def checked_rows(spark: SparkSession, data_dir: str, doc_type: str, template: str,
                  rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
     """Feed rows of ``doc_type`` with ``doc`` (typed) and ``_errors``; repeated JSON members keep the last value."""
-    enable_last_member_wins(spark)
     mapping = load_template(read_table(spark, data_dir, "index_templates"), template).mapping(doc_type)
-    rows = rows if rows is not None else feed(spark, data_dir)
-    typed = rows.filter(F.col("doc_type") == doc_type).withColumn("_raw", F.col("body")).withColumn(
-        "_key", F.col("doc_key")
+    return checked_against(spark, rows if rows is not None else feed(spark, data_dir), doc_type, mapping), mapping
+
+
+def checked_against(spark: SparkSession, rows: DataFrame, doc_type: str, mapping: Mapping) -> DataFrame:
+    """Feed rows of one type with ``doc`` and ``_errors``, and the body's delivered ``size`` in its place."""
+    enable_last_member_wins(spark)
+    typed = rows.filter(F.col("doc_type") == doc_type).select(
+        *FEED_COLUMNS, F.octet_length("body").cast("long").alias("size"), F.col("body").alias("_raw")
     )
-    return validate_json(typed, mapping, op_col="op", multi_valued=MULTI_VALUED), mapping
+    return validate_json(typed, mapping, key_col="doc_key", op_col="op", multi_valued=MULTI_VALUED).drop("_raw")
 
 
 def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
@@ -63,55 +65,70 @@ def rejects(checked: DataFrame) -> DataFrame:
 
 def bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing delivery that cannot be indexed, one row per problem."""
-    checked, _ = checked_listings(spark, data_dir, deliveries(spark, data_dir))
+    checked, _ = checked_listings(spark, data_dir)
     return rejects(checked).select("seq", "doc_key", "field", "reason")
 
 
-def current_documents(checked: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The accepted rows reduced to each key's current row; keys whose current row is a delete drop out."""
-    keys = keys or ["doc_key"]
-    accepted = checked.filter(F.size("_errors") == 0)
-    order = [F.col("version").isNotNull(), F.col("version"), F.col("arrival_time"), F.col("seq")]
-    cols = list(dict.fromkeys([*keys, "doc_key", "op", "version", "arrival_time", "seq", "routing", "doc"]))
-    current = current_rows(accepted.select(*cols), keys, order)
-    return current.filter(F.col("op") == "index")
+def recency(prefix: str = "") -> Column:
+    """What decides between two rows of a key: version (null lowest), then arrival time, then seq."""
+    version = F.col(f"{prefix}version")
+    return F.struct(version.isNotNull().alias("versioned"), version.alias("version"), F.col(f"{prefix}arrival_time").alias("arrival"), F.col(f"{prefix}seq").alias("seq"))
+
+
+def current_feed_rows(checked: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The accepted rows reduced to each key's current row, deletes included."""
+    accepted = checked.filter(F.size("_errors") == 0).select(*columns)
+    return current_rows(accepted, ["doc_key"], [recency()])
 
 
 def placed_documents(checked: DataFrame, mapping: Mapping, doc_type: str, num_shards: int, *,
-                     routed: bool = False, exclude: tuple[str, ...] = ()) -> tuple[DataFrame, T.StructType]:
-    """Current documents of one type, shaped for the snapshot writer, and their document type."""
-    docs = current_documents(checked, ["doc_type", "doc_key"])
+                     routed: bool = False, exclude: tuple[str, ...] = (), ordered: bool = False) -> tuple[DataFrame, T.StructType]:
+    """Current documents of one type, shaped for the snapshot writer, and their document type.
+
+    ``ordered`` documents keep the order of their deliveries and count with their delivered size.
+    """
+    docs = current_feed_rows(checked, (*VERSION_COLUMNS, "routing", "size", "doc")).filter(F.col("op") == "index")
+    return shaped_documents(docs, mapping, doc_type, num_shards, routed=routed, exclude=exclude, ordered=ordered)
+
+
+def shaped_documents(docs: DataFrame, mapping: Mapping, doc_type: str, num_shards: int, *,
+                     routed: bool = False, exclude: tuple[str, ...] = (), ordered: bool = False) -> tuple[DataFrame, T.StructType]:
+    """Typed feed rows in the snapshot writer's columns, and their document type."""
     doc_t = docs.schema["doc"].dataType
     doc = exclude_fields(F.col("doc"), doc_t, exclude) if exclude else F.col("doc")
     placed_by = routing_value("routing", "doc_key") if routed else F.col("doc_key")
     shaped = docs.select(
-        F.col("doc_key").alias("_key"), "version", doc.alias("doc"), shard_of(placed_by, num_shards).alias("shard")
+        F.col("doc_key").alias("_key"), "version", "seq", "size", doc.alias("doc"), shard_of(placed_by, num_shards).alias("shard")
     ).withColumn("_source", to_source("doc"))
     kept = mapping.without(list(exclude)) if exclude else mapping
-    return snap.stored_documents(shaped, kept, doc_type=doc_type, version_col="version"), shaped.schema["doc"].dataType
+    columns = {"order_col": "seq", "size_col": "size"} if ordered else {}
+    return snap.stored_documents(shaped, kept, doc_type=doc_type, version_col="version", **columns), shaped.schema["doc"].dataType
 
 
 def build_feed_index(spark: SparkSession, data_dir: str, dest: str, *, doc_type: str = LISTING,
                      template: str = MARKET_TEMPLATE, index: str = MARKET_INDEX, num_shards: int = MARKET_SHARDS,
-                     on_error: str = "quarantine", rows: DataFrame | None = None) -> snap.Snapshot:
-    """Validate, quarantine (or fail), compact and publish one document type of the feed at ``dest``."""
+                     on_error: str = "quarantine", rows: DataFrame | None = None, **options) -> snap.Snapshot:
+    """Validate, quarantine (or fail), compact and publish one document type of the feed at ``dest``.
+
+    ``options`` are further :class:`~shardforge.plans.snapshot.BuildOptions`. With ``flush_bytes``, shards are
+    cut into segments in the order of delivery.
+    """
     checked, mapping = checked_rows(spark, data_dir, doc_type, template, rows)
     # Checked rows feed the rejects, the fail-mode test and the documents: parse and validate them once.
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
-        stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards)
-        opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error)
+        stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards, ordered="flush_bytes" in options)
+        opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error, **options)
         return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: doc_t}, opts,
-                                   rejects=quarantined)
+                                   rejects=quarantined, versions=current_feed_rows(checked, VERSION_COLUMNS))
     finally:
         checked.unpersist()
 
 
-def build_market(spark: SparkSession, data_dir: str, dest: str, *, index: str = MARKET_INDEX,
-                 num_shards: int = MARKET_SHARDS, rows: DataFrame | None = None) -> snap.Snapshot:
+def build_market(spark: SparkSession, data_dir: str, dest: str, **options) -> snap.Snapshot:
     """The listing index from the feed, rejected rows quarantined."""
-    return build_feed_index(spark, data_dir, dest, index=index, num_shards=num_shards, rows=rows)
+    return build_feed_index(spark, data_dir, dest, **options)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> snap.Snapshot:
@@ -192,6 +209,71 @@ def lookup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("hit_rate", (F.col("hits") / F.col("lookups")).cast("double"))
 
 
+# ------------------------------------------------------- shards and segments
+
+def snapshot_manifest(spark: SparkSession, data_dir: str, num_shards: int = 64) -> DataFrame:
+    """Build the listing index in 64 shards and list every shard from its manifest, empty ones included."""
+    built = build_market(spark, data_dir, storage.work_dir(spark, "manifest"), num_shards=num_shards)
+    return snap.open_snapshot(spark, built.dest, built.index).shards().select("shard", "doc_count", "status")
+
+
+def segmented_snapshot_build(spark: SparkSession, data_dir: str, num_shards: int = FLUSH_SHARDS, flush_bytes: int = FLUSH_BYTES,
+                             max_segment_bytes: int = MAX_SEGMENT_BYTES) -> DataFrame:
+    """Build the listing index with its shards written as merged segments; count each segment from the restored data."""
+    built = build_market(spark, data_dir, storage.work_dir(spark, "segmented"), num_shards=num_shards,
+                         flush_bytes=flush_bytes, max_segment_bytes=max_segment_bytes)
+    return layout.segment_sizes(snap.restore(spark, built.dest, built.index))
+
+
+# --------------------------------------------------------- incremental builds
+
+def upsert_snapshot(spark: SparkSession, previous: snap.Snapshot, index: str, rows: DataFrame) -> snap.Snapshot:
+    """Publish ``previous`` plus later feed ``rows`` as a new snapshot beside it, under the name ``index``.
+
+    A change counts when it is more recent than the key's current row in ``previous``, which also remembers
+    deleted keys; so a late older row neither replaces a document nor brings a deleted one back. Documents
+    without such a change are copied as they are stored. ``previous`` stays readable.
+    """
+    doc_type = previous.manifest["doc_type"]
+    mapping = previous.mapping()
+    checked = checked_against(spark, rows, doc_type, mapping).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old = previous.versions().select(*[F.col(c).alias(f"old_{c}") for c in VERSION_COLUMNS])
+        changes = current_feed_rows(checked, (*VERSION_COLUMNS, "routing", "size", "doc"))
+        newer = changes.join(old, F.col("doc_key") == F.col("old_doc_key"), "left").where(
+            F.col("old_doc_key").isNull() | (recency() > recency("old_"))
+        )
+        newer = storage.stored(newer.select(*changes.columns))
+        stored, doc_t = shaped_documents(newer.where("op = 'index'"), mapping, doc_type, previous.num_shards)
+        kept = previous.docs().join(newer.select(F.col("doc_key").alias("_key")), "_key", "left_anti")
+        versions = previous.versions().join(newer.select("doc_key"), "doc_key", "left_anti").unionByName(newer.select(*VERSION_COLUMNS))
+        return snap.write_snapshot(
+            stored.unionByName(kept.select(*stored.columns)), previous.dest, index, {doc_type: mapping}, {doc_type: doc_t},
+            snap.BuildOptions(num_shards=previous.num_shards, on_error="quarantine"),
+            rejects=rejects(checked).select("seq", "doc_key", "field", "reason"), versions=versions,
+            extra={"previous": previous.index},
+        )
+    finally:
+        checked.unpersist()
+
+
+def document_changes(new: snap.Snapshot, previous: snap.Snapshot) -> DataFrame:
+    """(_id, shard, version, action) of every document of ``new``: kept, updated or added since ``previous``."""
+    now = new.versions().where("op = 'index'").select(F.col("doc_key").alias("_id"), "seq")
+    before = previous.versions().where("op = 'index'").select(F.col("doc_key").alias("_id"), F.col("seq").alias("old_seq"))
+    action = F.when(F.col("old_seq").isNull(), "added").when(F.col("seq") == F.col("old_seq"), "kept").otherwise("updated")
+    return new.docs().join(now, "_id").join(before, "_id", "left").select("_id", "shard", F.col("_version").alias("version"), action.alias("action"))
+
+
+def incremental_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the listing index from the first half of March, bring it up to date with the later rows, and tell what changed."""
+    rows, early = feed(spark, data_dir), F.col("arrival_time") < F.lit(DIFF_CUTOFF).cast("timestamp")
+    dest = storage.work_dir(spark, "incremental")
+    previous = build_market(spark, data_dir, dest, rows=rows.filter(early))
+    new = upsert_snapshot(spark, previous, f"{MARKET_INDEX}-updated", rows.filter(~early))
+    return document_changes(new, snap.open_snapshot(spark, dest, previous.index))
+
+
 # ------------------------------------------------------------ other builds
 
 PEOPLE_INDEX = "people-2026"

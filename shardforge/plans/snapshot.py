@@ -125,8 +125,13 @@ def stored_documents(
     source_col: str = "_source",
     doc_col: str = "doc",
     version_col: str | None = None,
+    order_col: str | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
-    """Shape typed, placed documents into the writer's input columns."""
+    """Shape typed, placed documents into the writer's input columns.
+
+    ``order_col`` and ``size_col`` become the ``_order`` and ``_bytes`` of :func:`write_snapshot`.
+    """
     doc_schema = df.schema[doc_col].dataType
     version = F.col(version_col).cast("long") if version_col else F.lit(None).cast("long")
     return df.select(
@@ -136,6 +141,7 @@ def stored_documents(
         F.col(source_col).alias("_source"),
         version.alias("_version"),
         doc_values(F.col(doc_col), doc_schema, mapping).alias("values"),
+        *[F.col(c).alias(name) for c, name in ((order_col, "_order"), (size_col, "_bytes")) if c],
     )
 
 

@@ -71,20 +71,6 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not commit {path}")
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[tuple[str, int]]:
-    """Data files under ``path`` (recursive) with their sizes; [] when the folder is absent."""
-    if not exists(spark, path):
-        return []
-    it = _fs(spark, path).listFiles(_path(spark, path), True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.endswith(suffix) and not name.startswith((".", "_")):
-            out.append((st.getPath().toString(), int(st.getLen())))
-    return sorted(out)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     if not exists(spark, path):
         return []
