@@ -42,6 +42,11 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
+# Kinds of JSON value by the type that a variant holds them as.
+JSON_KINDS = {
+    "STRING": "string", "BIGINT": "integer", "DECIMAL": "number", "DOUBLE": "number",
+    "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array",
+}
 _INTEGRAL = {"integer": "int", "long": "bigint", "short": "smallint", "byte": "tinyint"}
 
 
@@ -84,75 +89,48 @@ def value_kind(x: Column) -> Column:
     An integer is written without fraction or exponent. One that fits 64 bits is held as such, so a
     decimal of up to 18 digits was written with a fraction, even if that is zero.
     """
-    k = F.schema_of_variant(x)
-    return (
-        F.when(is_missing(x), F.lit(None))
-        .when(k == "STRING", "string")
-        .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(k.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
-        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), "number")
-        .when(k == "BOOLEAN", "boolean")
-        .when(k.startswith("OBJECT"), "object")
-        .when(k.startswith("ARRAY"), "array")
-        .otherwise(F.lower(k))
-    )
+    written = F.regexp_replace(F.schema_of_variant(x), r"^DECIMAL\((19|[23]\d),0\)$", "BIGINT")
+    return F.try_element_at(F.create_map(*[F.lit(t) for pair in JSON_KINDS.items() for t in pair]), F.regexp_extract(written, "^[A-Z]+", 0))
 
 
-def _scalar(x: Column, ftype: str) -> tuple[Column, Column]:
-    """(typed value, does-not-convert flag) of one JSON scalar for a declared type."""
-    kind = value_kind(x)
-    text = F.try_variant_get(x, "$", "string")
-    missing = kind.isNull()
-    numeric = kind.isin("integer", "number")
+def _scalar(x: Column, kind: Column, text: Column, ftype: str) -> Column:
+    """The value of a declared type for a JSON scalar, given its kind and text; null when it does not convert."""
     if ftype == "string":
-        val = F.when(kind.isin("string", "integer", "number", "boolean"), text)
-    elif ftype in _INTEGRAL:
+        return F.when(kind.isin("string", "integer", "number", "boolean"), text)
+    if ftype in _INTEGRAL:
         sql_type = _INTEGRAL[ftype]
-        from_number = F.when(kind == "integer", F.try_variant_get(x, "$", sql_type))
-        from_text = F.when(
+        return F.when(kind == "integer", F.try_variant_get(x, "$", sql_type)).when(
             (kind == "string") & text.rlike(INTEGER_TEXT), text.try_cast(sql_type)
         )
-        val = F.coalesce(from_number, from_text)
-    elif ftype in ("double", "float"):
-        sql_type = "double" if ftype == "double" else "float"
-        val = F.coalesce(
-            F.when(numeric, F.try_variant_get(x, "$", "double")),
-            F.when((kind == "string") & text.rlike(NUMBER_TEXT), text.try_cast("double")),
-        ).cast(sql_type)
-    elif ftype == "boolean":
-        val = (
-            F.when(kind == "boolean", F.try_variant_get(x, "$", "boolean"))
-            .when((kind == "string") & (text == "true"), F.lit(True))
-            .when((kind == "string") & (text == "false"), F.lit(False))
+    if ftype in ("double", "float"):
+        return F.when(kind.isin("integer", "number"), F.try_variant_get(x, "$", "double")).when(
+            (kind == "string") & text.rlike(NUMBER_TEXT), text.try_cast("double")
+        ).cast(ftype)
+    if ftype == "boolean":
+        return F.when(kind == "boolean", F.try_variant_get(x, "$", "boolean")).when(
+            (kind == "string") & text.isin("true", "false"), text == "true"
         )
-    elif ftype == "date":
+    if ftype == "date":
         with_zone = (
             F.when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
             .when(text.rlike(ZONE_SUFFIX), text)
             .otherwise(F.concat(text, F.lit("Z")))
         )
-        ok = (kind == "string") & (text.rlike(ISO_DATE) | text.rlike(ISO_DATETIME))
-        val = F.when(ok, with_zone.try_cast("timestamp"))
-    elif ftype == "binary":
-        val = F.when(kind == "string", F.try_to_binary(text, F.lit("base64")))
-    else:
-        raise ValueError(f"unsupported field type {ftype!r}")
-    bad = ~missing & val.isNull()
-    return val, bad
-
-
-def _leaf(x: Column, spec: FieldSpec, multi: bool) -> tuple[Column, Column]:
-    if not multi:
-        val, bad = _scalar(x, spec.type)
-        return val, bad | (value_kind(x) == "array")
-    elements = F.try_variant_get(x, "$", "array<variant>")
-    one_val, one_bad = _scalar(x, spec.type)
-    arr_val = F.transform(elements, lambda e: _scalar(e, spec.type)[0])
-    arr_bad = F.exists(elements, lambda e: _scalar(e, spec.type)[1])
-    is_arr = value_kind(x) == "array"
-    val = F.when(is_arr, arr_val).when(one_val.isNotNull(), F.array(one_val))
-    bad = F.when(is_arr, arr_bad).otherwise(one_bad)
-    return val, F.coalesce(bad, F.lit(False))
+        return F.when((kind == "string") & text.rlike(f"({ISO_DATE})|({ISO_DATETIME})"), with_zone.try_cast("timestamp"))
+    if ftype == "binary":
+        return F.when(kind == "string", F.try_to_binary(text, F.lit("base64")))
+    raise ValueError(f"unsupported field type {ftype!r}")
+
+
+def _text(x: Column) -> Column:
+    return F.try_variant_get(x, "$", "string")
+
+
+def _elements(x: Column, ftype: str) -> Column:
+    """The elements of a JSON array as (value, bad) structs."""
+    known = F.transform(F.try_variant_get(x, "$", "array<variant>"), lambda e: F.struct(e.alias("x"), value_kind(e).alias("kind"), _text(e).alias("text")))
+    typed = F.transform(known, lambda e: F.struct(e["kind"].alias("kind"), _scalar(e["x"], e["kind"], e["text"], ftype).alias("value")))
+    return F.transform(typed, lambda e: F.struct(e["value"].alias("value"), (e["kind"].isNotNull() & e["value"].isNull()).alias("bad")))
 
 
 def _error(field: Column | str | None, reason: str) -> Column:
@@ -185,57 +163,45 @@ def unknown_members(
     return F.concat(*parts) if len(parts) > 1 else here
 
 
-def typed_document(
-    v: Column,
-    mapping: Mapping,
-    multi_valued: frozenset[str] | set[str] = frozenset(),
-    exclude: tuple[str, ...] = (),
-    parent: tuple[str, ...] = (),
-) -> tuple[Column, list[Column]]:
-    """The document at ``v`` typed by the mapping, and the mismatch errors of its fields.
+def _typed_fields(df: DataFrame, body: str, mapping: Mapping, multi_valued, exclude) -> tuple[DataFrame, Column, list[Column]]:
+    """``df`` with working columns for each declared path, the typed document and its mismatch errors.
 
-    Returns the typed struct (declared members in mapping order, excluded ones
-    left out) and a list of nullable error structs, one per declared path.
+    Every step (member, kind and text, typed value) is a column of its own that the next one reads several
+    times, so each is computed once per row instead of being written out again wherever it is used.
     """
-    cols: list[Column] = []
-    errors: list[Column] = []
-    for name in mapping.children(parent):
-        path = parent + (name,)
-        if path_excluded(path, exclude):
-            continue
-        x = member(v, path)
-        if mapping.is_object(path):
-            obj_ok = is_object(x)
-            sub, sub_errors = typed_document(v, mapping, multi_valued, exclude, path)
-            errors.append(F.when(~is_missing(x) & ~obj_ok, _error(".".join(path), "type_mismatch")))
-            errors.extend(sub_errors)
-            cols.append(F.when(obj_ok, sub).alias(name))
-        else:
-            spec = mapping.field(".".join(path))
-            val, bad = _leaf(x, spec, spec.name in multi_valued)
-            errors.append(F.when(bad, _error(spec.name, "type_mismatch")))
-            cols.append(F.when(~bad, val).alias(name))
-    return F.struct(*cols), errors
-
-
-def document_type(mapping: Mapping, multi_valued=frozenset(), exclude=()) -> T.StructType:
-    """The Spark type of :func:`typed_document` for this mapping."""
-
-    def build(parent: tuple[str, ...]) -> T.StructType:
-        fields = []
+    paths = [p for p in (*mapping.objects, *(f.path for f in mapping.fields)) if not path_excluded(p, exclude)]
+    number = {path: i for i, path in enumerate(paths)}
+    leaves = [(i, mapping.field(".".join(path))) for path, i in number.items() if not mapping.is_object(path)]
+    df = df.withColumns({f"_x{i}": member(F.col(body), path) for path, i in number.items()})
+    df = df.withColumns({f"_k{i}": value_kind(F.col(f"_x{i}")) for i in number.values()} | {f"_t{i}": _text(F.col(f"_x{i}")) for i, _ in leaves})
+    typed, lists = {}, {}
+    for i, spec in leaves:
+        typed[f"_v{i}"] = _scalar(*(F.col(f"_{c}{i}") for c in "xkt"), spec.type)
+        if spec.name in multi_valued:
+            lists[f"_a{i}"] = _elements(F.col(f"_x{i}"), spec.type)
+    df = df.withColumns(typed | lists)
+
+    errors = [F.when(F.col(f"_k{number[p]}") != "object", _error(".".join(p), "type_mismatch")) for p in mapping.objects if p in number]
+    values = {}
+    for i, spec in leaves:
+        kind, value = F.col(f"_k{i}"), F.col(f"_v{i}")
+        bad = kind.isNotNull() & value.isNull()
+        if spec.name in multi_valued:
+            held, bad = F.col(f"_a{i}"), F.when(kind == "array", F.exists(f"_a{i}", lambda e: e["bad"])).otherwise(bad)
+            value = F.when((kind == "array") & ~bad, F.transform(held, lambda e: e["value"])).when(value.isNotNull(), F.array(value))
+        values[spec.path] = value
+        errors.append(F.when(bad, _error(spec.name, "type_mismatch")))
+
+    def document(parent: tuple[str, ...]) -> Column:
+        parts = []
         for name in mapping.children(parent):
-            path = parent + (name,)
-            if path_excluded(path, exclude):
-                continue
-            if mapping.is_object(path):
-                fields.append(T.StructField(name, build(path)))
-            else:
-                spec = mapping.field(".".join(path))
-                t = spec.spark_type
-                fields.append(T.StructField(name, T.ArrayType(t) if spec.name in multi_valued else t))
-        return T.StructType(fields)
+            path = (*parent, name)
+            if path in number:
+                value = F.when(F.col(f"_k{number[path]}") == "object", document(path)) if mapping.is_object(path) else values[path]
+                parts.append(value.alias(name))
+        return F.struct(*parts)
 
-    return build(())
+    return df, document(()), errors
 
 
 def validate_json(
@@ -257,39 +223,19 @@ def validate_json(
     whose ``op_col`` is ``delete`` are checked for the key only.
     """
     strict = mapping.strict if strict is None else strict
-    v = parse_body(raw_col)
-    work = df.withColumn("_v", v)
-    vv = F.col("_v")
-    doc, field_errors = typed_document(vv, mapping, multi_valued, exclude)
-    obj = is_object(vv)
     indexed = F.lit(True) if op_col is None else (F.col(op_col) != F.lit("delete"))
-    body_errors = [F.when(indexed & ~obj, _error(None, "malformed_json"))]
-    checks = [F.when(indexed & obj, e) for e in field_errors]
-    unknown = (
-        F.when(
-            indexed & obj,
-            F.transform(unknown_members(vv, mapping, (), tuple(exclude)), lambda p: _error(p, "unknown_field")),
-        )
-        if strict
-        else F.array().cast(ERROR_TYPE)
-    )
-    key_errors = [F.when(F.col(key_col).isNull(), _error(None, "null_key"))] if key_col else []
-    errors = F.concat(
-        F.array_compact(F.array(*(key_errors + body_errors + checks))).cast(ERROR_TYPE),
-        F.coalesce(unknown, F.array().cast(ERROR_TYPE)).cast(ERROR_TYPE),
-    )
-    return work.withColumn("doc", F.when(indexed & obj, doc)).withColumn("_errors", errors).drop("_v")
-
-
-def flat_document(doc: Column, mapping: Mapping, multi_valued=frozenset(), sep: str = "_") -> list[Column]:
-    """Each declared leaf of a typed document as its own column, named by path."""
-    cols = []
-    for f in mapping.fields:
-        c = doc
-        for p in f.path:
-            c = c[p]
-        cols.append(c.alias(sep.join(f.path)))
-    return cols
+    # Valid JSON that opens with a brace is an object.
+    parsed = df.withColumn("_body", parse_body(raw_col)).withColumn(
+        "_object", F.coalesce(indexed & F.col("_body").isNotNull() & F.ltrim(F.col(raw_col), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+    ).withColumn("_body", F.when(F.col("_object"), F.col("_body")))
+    work, doc, checks = _typed_fields(parsed, "_body", mapping, multi_valued, exclude)
+    first = [F.when(F.col(key_col).isNull(), _error(None, "null_key"))] if key_col else []
+    first.append(F.when(indexed & ~F.col("_object"), _error(None, "malformed_json")))
+    errors = F.array_compact(F.array(*first, *checks)).cast(ERROR_TYPE)
+    if strict:
+        unknown = F.transform(unknown_members(F.col("_body"), mapping, (), tuple(exclude)), lambda p: _error(p, "unknown_field"))
+        errors = F.concat(errors, unknown.cast(ERROR_TYPE))
+    return work.select(*df.columns, F.when(F.col("_object"), doc).alias("doc"), errors.alias("_errors"))
 
 
 def mismatched_paths(errors: Column) -> Column:
@@ -301,9 +247,8 @@ def mismatched_paths(errors: Column) -> Column:
 
 def error_rows(df: DataFrame, *carry: str) -> DataFrame:
     """One row per error: the carried columns plus ``field`` and ``reason``."""
-    return df.select(*carry, F.explode("_errors").alias("_e")).select(
-        *carry, F.col("_e.field").alias("field"), F.col("_e.reason").alias("reason")
-    )
+    # A plain explode would make Spark filter on the error array first, and so compute it twice.
+    return df.select(*carry, F.explode_outer("_errors").alias("_e")).where("_e is not null").select(*carry, "_e.field", "_e.reason")
 
 
 def typed_errors(df: DataFrame, mapping: Mapping, *, doc_col: str = "doc", exclude: tuple[str, ...] = (),

@@ -26,12 +26,16 @@ def _at(doc: Column, path: tuple[str, ...]) -> Column:
 
 
 def _field_type(schema: T.StructType, path: tuple[str, ...]) -> T.DataType | None:
+    """Type of the values at ``path``; an array when the path leads through an array of objects."""
     t: T.DataType = schema
+    many = False
     for p in path:
+        if isinstance(t, T.ArrayType):
+            t, many = t.elementType, True
         if not isinstance(t, T.StructType) or p not in t.names:
             return None
         t = t[p].dataType
-    return t
+    return T.ArrayType(t) if many and not isinstance(t, T.ArrayType) else t
 
 
 def _values(doc: Column, schema: T.StructType, spec: FieldSpec) -> Column | None:
@@ -144,7 +148,8 @@ def field_norms(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str
         if not spec.has_norms or _field_type(schema, spec.path) is None:
             continue
         c = _at(doc, spec.path)
-        entries.append(F.when(c.isNotNull(), F.struct(F.lit(spec.name).alias("field"), F.size(tokens(c)).alias("length"))))
+        text = F.array_join(c, " ") if isinstance(_field_type(schema, spec.path), T.ArrayType) else c
+        entries.append(F.when(c.isNotNull(), F.struct(F.lit(spec.name).alias("field"), F.size(tokens(text)).alias("length"))))
     if not entries:
         schema_out = T.StructType([df.schema[c] for c in carry] + [
             T.StructField("field", T.StringType()), T.StructField("length", T.IntegerType())])

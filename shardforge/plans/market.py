@@ -47,7 +47,7 @@ def checked_against(spark: SparkSession, rows: DataFrame, doc_type: str, mapping
     """Feed rows of one type with ``doc`` and ``_errors``, and the body's delivered ``size`` in its place."""
     enable_last_member_wins(spark)
     typed = rows.filter(F.col("doc_type") == doc_type).select(
-        *FEED_COLUMNS, F.octet_length("body").cast("long").alias("size"), F.col("body").alias("_raw")
+        *[c for c in FEED_COLUMNS if c in rows.columns], F.octet_length("body").cast("long").alias("size"), F.col("body").alias("_raw")
     )
     return validate_json(typed, mapping, key_col="doc_key", op_col="op", multi_valued=MULTI_VALUED).drop("_raw")
 
@@ -58,7 +58,7 @@ def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None
 
 def rejects(checked: DataFrame) -> DataFrame:
     """One row per (seq, field, reason) of the rejected rows."""
-    return error_rows(checked.filter(F.size("_errors") > 0), "seq", "doc_key").dropDuplicates(
+    return error_rows(checked, "seq", "doc_key").dropDuplicates(
         ["seq", "field", "reason"]
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shardforge.plans import quality, storage
+from shardforge.plans import market, quality, storage
 from shardforge.streaming import feed_stream
 from tests.conftest import data_dir
 
@@ -45,3 +45,20 @@ def test_reject_monitor_equals_reject_summary(spark):
     cols = ["doc_type", "field", "reason", "row_count"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr)
+
+
+def test_streamed_index_equals_full_build_after_restart(spark, tmp_path):
+    """The feed comes in shuffled files with repeats, in two runs on the same checkpoint."""
+    source, folder = data_dir("odd"), str(tmp_path)
+    spark.read.parquet(f"{source}/index_templates.parquet").write.parquet(f"{folder}/index_templates.parquet")
+    rows = spark.read.parquet(f"{source}/doc_feed.parquet")
+    rows = rows.unionByName(rows.sample(0.2, seed=1)).withColumn("part", F.floor(F.rand(2) * 2)).checkpoint()
+    work = storage.work_dir(spark, "t-stream-index")
+    for part in range(2):
+        rows.where(F.col("part") == part).drop("part").repartition(3).write.mode("append").parquet(f"{folder}/doc_feed.parquet")
+        built = feed_stream.index_feed(spark, folder, work)
+    full = market.build_market(spark, source, storage.work_dir(spark, "t-stream-full"))
+    content = lambda s: sorted(map(tuple, s.docs().select("_id", "shard", F.coalesce("_version", F.lit(-1)), "_source").collect()))
+    refused = lambda s: sorted(map(str, s.rejects().collect()))
+    assert content(built) == content(full)
+    assert refused(built) == refused(full)
