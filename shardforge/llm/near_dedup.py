@@ -99,21 +99,24 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(np.concatenate(sets))], ["id", "shingle"])
 
 
-def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(percent: int):
+    """Whether each pair is linked, and as bits which shingles of its first set the second one holds."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, sa, sb, xa, xb = (batch.column(i) for i in range(6))
-            keep = []
+            linked, held = [], []
             for i in range(batch.num_rows):
+                x, y = np.frombuffer(xa[i].as_buffer(), np.uint64), np.frombuffer(xb[i].as_buffer(), np.uint64)
+                inside = np.zeros(-(-len(x) // 64) * 64, bool)
+                inside[: len(x)] = y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+                common = np.count_nonzero(inside)
                 matches = np.count_nonzero(sa[i].values.to_numpy() == sb[i].values.to_numpy())
-                if matches >= MIN_MATCHES:
-                    x, y = np.frombuffer(xa[i].as_buffer(), np.uint64), np.frombuffer(xb[i].as_buffer(), np.uint64)
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    if 100 * common >= percent * (len(x) + len(y) - common):
-                        keep.append(i)
-            yield pa.RecordBatch.from_arrays([a.take(pa.array(keep, pa.int64())), b.take(pa.array(keep, pa.int64()))], ["a", "b"])
+                linked.append(matches >= MIN_MATCHES and 100 * common >= percent * (len(x) + len(y) - common))
+                held.append(np.packbits(inside).view(np.int64))
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(linked, pa.bool_()), pa.array(held, pa.list_(pa.int64()))], ["a", "b", "linked", "held"])
 
-    return confirm
+    return compare
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -173,34 +176,45 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, id_
     )
     posts = stored(posts.join(leaders, ["coordinate", "value"]).drop("n"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("signature").alias("sa"), F.col("shingles").alias("xa"))
         right = sets.select(F.col("id").alias("b"), F.col("signature").alias("sb"), F.col("shingles").alias("xb"))
-        return pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb", "xa", "xb").mapInArrow(_confirm(percent), f"a {kind}, b {kind}")
+        rows = pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb", "xa", "xb")
+        return rows.mapInArrow(_compare(percent), f"a {kind}, b {kind}, linked boolean, held array<long>")
 
     # Sets whose sizes differ too much cannot be similar enough.
     fits = "100 * least(size, {0}) >= {1} * greatest(size, {0})".format
-    first = stored(confirmed(posts.where("id <> leader").where(fits("leader_size", percent)).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()))
+    led = stored(compared(posts.where("id <> leader").where(fits("leader_size", percent)).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()))
+    first = led.where("linked").select("a", "b")
     grouped = posts.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = grouped.where("id = leader").select("coordinate", "value", F.col("component").alias("main"))
     grouped = stored(grouped.join(heads.dropDuplicates(["coordinate", "value"]), ["coordinate", "value"]))
     others = grouped.join(grouped.where("component <> main").select("coordinate", "value").distinct(), ["coordinate", "value"], "left_semi")
-    # Shingles that no other open document holds cannot be common to a pair. They bound its similarity
-    # before sets are compared, which settles heavily edited copies without visiting their whole group.
+    # What a pair can have in common is bounded before its sets are compared, which settles heavily edited
+    # copies without visiting their whole group. Shingles that no other open document holds are not common.
+    # Of the leader's shingles, a pair shares exactly those that both hold; of the rest, at most as many as
+    # the document with fewer of them has.
     lone = (
         sets.join(others.select("id").distinct(), "id", "left_semi").select("id", "shingles").mapInArrow(_spread, f"id {kind}, shingle long")
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("lone"))
     )
-    others = others.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0)))
-    others = stored(others.where(f"100 * common >= {percent} * size").select("coordinate", "value", "id", "leader", "component", "main", "size", "common"))
-    apart = others.where("component <> main").select("coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("size_a"), F.col("common").alias("common_a"))
+    others = others.join(lone, "id", "left").withColumn("common", F.col("size") - F.coalesce("lone", F.lit(0))).where(f"100 * common >= {percent} * size")
+    others = others.join(led.select(F.col("a").alias("leader"), F.col("b").alias("id"), "held"), ["leader", "id"], "left")
+    n_held = F.aggregate("held", F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    others = stored(others.select("coordinate", "value", "id", "leader", "component", "main", "size", "common", "held", (F.col("common") - n_held).alias("extra")))
+    apart = others.where("component <> main").select(
+        "coordinate", "value", F.col("id").alias("a"), F.col("component").alias("ca"), *[F.col(c).alias(f"{c}_a") for c in ("size", "common", "held", "extra")]
+    )
+    both = F.aggregate(F.zip_with("held", "held_a", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda n, bits: n + bits)
+    bound = F.coalesce(both + F.least("extra", "extra_a"), F.least("common", "common_a"))
     rest = (
         apart.join(others, ["coordinate", "value"])
         .where("ca <> component and id <> leader and (component = main or a < id)")
         .where(f"100 * least(common, common_a) >= {percent} * (size + size_a - least(common, common_a))")
+        .where(100 * bound >= percent * (F.col("size") + F.col("size_a") - bound))
         .groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("collisions")).where(f"collisions >= {MIN_MATCHES - COORDINATES + PREFIX}")
     )
-    links = first.unionByName(confirmed(rest.select("a", "b")))
+    links = first.unionByName(compared(rest.select("a", "b")).where("linked").select("a", "b"))
     copies = usable.select("id", "set_key").join(classes.select("set_key", F.col("id").alias("twin")), "set_key")
     grouped = components(links).withColumnRenamed("id", "twin")
     found = copies.join(grouped, "twin", "left").groupBy("id").agg(F.min(F.coalesce("component", "twin")).alias("component"))

@@ -65,6 +65,29 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert all(r["kept"] == (i == root[i]) for i, r in got.items())
 
 
+def test_large_group_of_edited_copies(spark):
+    # One text with 1 to 7 changed words: some copies are linked to the central one, some only to each other, some to none.
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(400)}" for _ in range(150)]
+    texts = []
+    for i in range(500):
+        copy = list(texts[rng.randrange(len(texts))] if i % 5 == 4 else base)
+        for _ in range(rng.randrange(1, 8)):
+            copy[rng.randrange(150)] = f"x{rng.randrange(30)}"
+        texts.append(copy)
+    sets = [{tuple(w[i : i + 5]) for i in range(146)} for w in texts]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if root[i] != root[j] and 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["id"]: r["component"] for r in near_dedup.near_duplicates(rows, percent=85).collect()}
+    assert [got[i] for i in range(len(texts))] == root
+    assert 100 < len(set(root)) < 400
+
+
 def test_components_of_a_path_a_ring_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(5, 9), (9, 7), (7, 5)] + [(50, i) for i in range(51, 80)] + [(3, 3)]
     got = dict(near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect())
