@@ -54,9 +54,13 @@ def catalog_documents(
     fields), ``_source`` its JSON text, and ``shard`` the Java string hash of
     the key, or of the routing column when given (falling back to the key).
     """
-    mapping = catalog_mapping(spark, data_dir)
     rows = source if source is not None else read_table(spark, data_dir, "catalog_docs")
-    keyed = keyed_source(rows, "listing_id", carry=[routing] if routing else None)
+    return typed_documents(rows, "listing_id", catalog_mapping(spark, data_dir), num_shards, routing, exclude)
+
+
+def typed_documents(rows: DataFrame, key: str, mapping: Mapping, num_shards: int, routing: str | None = None, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a typed table as keyed, checked, serialized and placed documents."""
+    keyed = keyed_source(rows, key, carry=[routing] if routing else None)
     checked = typed_errors(keyed, mapping, exclude=exclude)
     doc_t = keyed.schema["doc"].dataType
     placed_by = routing_value(routing, "_key") if routing else F.col("_key")
@@ -83,21 +87,25 @@ def build_catalog(
     **options,
 ):
     """Build a catalog snapshot at ``dest``; every row is checked against the ``item`` mapping."""
-    mapping = catalog_mapping(spark, data_dir)
-    docs = catalog_documents(spark, data_dir, num_shards=num_shards, routing=routing, exclude=exclude, source=source)
-    accepted = docs.filter(F.size("_errors") == 0)
-    rejected = docs.filter(F.size("_errors") > 0).select("_key", "_source", F.explode("_errors").alias("e")).select(
-        "_key", "_source", F.col("e.field").alias("field"), F.col("e.reason").alias("reason")
-    )
-    stored = snap.stored_documents(accepted, mapping.without(list(exclude)), doc_type=CATALOG_TYPE)
+    rows = source if source is not None else read_table(spark, data_dir, "catalog_docs")
     opts = snap.BuildOptions(
         num_shards=num_shards, id_mode=id_mode, routing_field=routing, exclude=tuple(exclude),
         on_error=options.pop("on_error", "fail"), **options,
     )
-    return snap.write_snapshot(
-        stored, dest, index, {CATALOG_TYPE: mapping.without(list(exclude))},
-        {CATALOG_TYPE: docs.schema["doc"].dataType}, opts, rejects=rejected, commit=commit,
+    return publish_typed(rows, "listing_id", catalog_mapping(spark, data_dir), dest, index, opts, commit)
+
+
+def publish_typed(rows: DataFrame, key: str, mapping: Mapping, dest: str, index: str, opts: snap.BuildOptions, commit: bool = True):
+    """Publish the rows of a typed table as documents of ``mapping``; refused ones are set aside or stop the build."""
+    opts.check()
+    docs = typed_documents(rows, key, mapping, opts.num_shards, opts.routing_field, opts.exclude)
+    accepted = docs.filter(F.size("_errors") == 0)
+    rejected = docs.filter(F.size("_errors") > 0).select("_key", "_source", F.explode("_errors").alias("e")).select(
+        "_key", "_source", F.col("e.field").alias("field"), F.col("e.reason").alias("reason")
     )
+    kept = mapping.without(list(opts.exclude))
+    stored = snap.stored_documents(accepted, kept, doc_type=mapping.doc_type)
+    return snap.write_snapshot(stored, dest, index, {mapping.doc_type: kept}, {mapping.doc_type: docs.schema["doc"].dataType}, opts, rejects=rejected, commit=commit)
 
 
 def _catalog_snapshot(spark: SparkSession, data_dir: str, name: str = "catalog") -> snap.Snapshot:

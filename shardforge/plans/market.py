@@ -43,13 +43,13 @@ def checked_rows(spark: SparkSession, data_dir: str, doc_type: str, template: st
     return checked_against(spark, rows if rows is not None else feed(spark, data_dir), doc_type, mapping), mapping
 
 
-def checked_against(spark: SparkSession, rows: DataFrame, doc_type: str, mapping: Mapping) -> DataFrame:
+def checked_against(spark: SparkSession, rows: DataFrame, doc_type: str, mapping: Mapping, multi_valued=MULTI_VALUED) -> DataFrame:
     """Feed rows of one type with ``doc`` and ``_errors``, and the body's delivered ``size`` in its place."""
     enable_last_member_wins(spark)
     typed = rows.filter(F.col("doc_type") == doc_type).select(
         *[c for c in FEED_COLUMNS if c in rows.columns], F.octet_length("body").cast("long").alias("size"), F.col("body").alias("_raw")
     )
-    return validate_json(typed, mapping, key_col="doc_key", op_col="op", multi_valued=MULTI_VALUED).drop("_raw")
+    return validate_json(typed, mapping, key_col="doc_key", op_col="op", multi_valued=multi_valued).drop("_raw")
 
 
 def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[DataFrame, Mapping]:
@@ -105,23 +105,31 @@ def shaped_documents(docs: DataFrame, mapping: Mapping, doc_type: str, num_shard
     return snap.stored_documents(shaped, kept, doc_type=doc_type, version_col="version", **columns), shaped.schema["doc"].dataType
 
 
+def publish_checked(checked: DataFrame, mapping: Mapping, dest: str, index: str, opts: snap.BuildOptions) -> snap.Snapshot:
+    """Quarantine (or fail on) rejected rows, compact the others and publish them at ``dest``.
+
+    With a routing field, documents are placed by the feed's routing value. With ``flush_bytes``, shards are
+    cut into segments in the order of delivery.
+    """
+    stored, doc_t = placed_documents(checked, mapping, mapping.doc_type, opts.num_shards, routed=opts.routing_field is not None,
+                                     exclude=opts.exclude, ordered=opts.flush_bytes is not None)
+    quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
+    return snap.write_snapshot(stored, dest, index, {mapping.doc_type: mapping.without(list(opts.exclude))}, {mapping.doc_type: doc_t}, opts,
+                               rejects=quarantined, versions=current_feed_rows(checked, VERSION_COLUMNS))
+
+
 def build_feed_index(spark: SparkSession, data_dir: str, dest: str, *, doc_type: str = LISTING,
                      template: str = MARKET_TEMPLATE, index: str = MARKET_INDEX, num_shards: int = MARKET_SHARDS,
                      on_error: str = "quarantine", rows: DataFrame | None = None, **options) -> snap.Snapshot:
-    """Validate, quarantine (or fail), compact and publish one document type of the feed at ``dest``.
+    """Validate one document type of the feed and publish it at ``dest``.
 
-    ``options`` are further :class:`~shardforge.plans.snapshot.BuildOptions`. With ``flush_bytes``, shards are
-    cut into segments in the order of delivery.
+    ``options`` are further :class:`~shardforge.plans.snapshot.BuildOptions`.
     """
     checked, mapping = checked_rows(spark, data_dir, doc_type, template, rows)
     # Checked rows feed the rejects, the fail-mode test and the documents: parse and validate them once.
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantined = rejects(checked).select("seq", "doc_key", "field", "reason")
-        stored, doc_t = placed_documents(checked, mapping, doc_type, num_shards, ordered="flush_bytes" in options)
-        opts = snap.BuildOptions(num_shards=num_shards, on_error=on_error, **options)
-        return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: doc_t}, opts,
-                                   rejects=quarantined, versions=current_feed_rows(checked, VERSION_COLUMNS))
+        return publish_checked(checked, mapping, dest, index, snap.BuildOptions(num_shards=num_shards, on_error=on_error, **options))
     finally:
         checked.unpersist()
 
