@@ -31,7 +31,7 @@ def to_source(col: Column | str, keep_nulls: bool = False) -> Column:
 def from_source(col: Column | str, schema) -> Column:
     """Parse stored source text back into a struct of ``schema``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"})
+    return F.from_json(c, schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "timeZone": "UTC"})
 
 
 def tokens(col: Column | str) -> Column:

@@ -2,9 +2,9 @@
 
 Lookups are joins, not loops: a batch of ids or terms is a DataFrame joined
 to the stored documents or postings, so a lookup log of any size runs as one
-distributed job. When the caller knows the shard of each id (key-hash
-placement), the shard column is part of the join and Parquet partition
-pruning skips the other shards.
+distributed job. Where ids are keys and placed by their own hash, the shard of
+each wanted id is part of the join, so Spark skips the shards that hold none
+of them. Bloom filters on ``_id`` and ``term`` skip row groups for single values.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardforge.functions.hashing import java_string_hash_folded
 from shardforge.functions.text import from_source
 
 
@@ -59,13 +60,26 @@ def stored_fields(snap, fields: list[str], doc_type: str | None = None) -> list:
     return cols
 
 
+def placed_by_id(snap) -> bool:
+    """Whether a document's shard follows from its ``_id`` alone."""
+    return snap.manifest["id_mode"] == "key" and snap.manifest["routing_field"] is None
+
+
+def documents_by_id(snap, ids: DataFrame, id_col: str) -> DataFrame:
+    """Stored documents whose ``_id`` is in ``ids``. Where the shard follows from the id, other shards are not read."""
+    wanted = ids.select(F.col(id_col).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
+    if not placed_by_id(snap):
+        return snap.docs().join(wanted, "_id", "left_semi")
+    # Spark prunes partitions only by deterministic values, which rules out calling the JVM's own hash.
+    shard = F.pmod(java_string_hash_folded("_id"), F.lit(snap.num_shards)).cast("int")
+    return snap.docs().join(wanted.withColumn("shard", shard), ["shard", "_id"], "left_semi")
+
+
 def get_by_id(snap, ids: DataFrame, fields: list[str], id_col: str = "_id", doc_type: str | None = None) -> DataFrame:
     """Stored documents whose ``_id`` is in ``ids``, with the chosen fields; unknown ids give no row."""
-    wanted = ids.select(F.col(id_col).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
-    docs = snap.docs()
+    hits = documents_by_id(snap, ids, id_col)
     if doc_type:
-        docs = docs.filter(F.col("_type") == doc_type)
-    hits = docs.join(wanted, "_id", "left_semi")
+        hits = hits.filter(F.col("_type") == doc_type)
     return hits.select("_id", *stored_fields(snap, fields, doc_type))
 
 
@@ -77,7 +91,7 @@ def term_query(snap, field: str, term: str) -> DataFrame:
 
 def id_lookups(snap, lookups: DataFrame, value_col: str = "value") -> DataFrame:
     """Each lookup row with ``hit``, and the stored ``version`` and ``shard`` on a hit."""
-    docs = snap.docs().select(F.col("_id").alias("_hit_id"), F.col("_version").alias("version"), "shard")
+    docs = documents_by_id(snap, lookups, value_col).select(F.col("_id").alias("_hit_id"), F.col("_version").alias("version"), "shard")
     j = lookups.join(docs, F.col(value_col) == F.col("_hit_id"), "left")
     return j.withColumn("hit", F.col("_hit_id").isNotNull()).drop("_hit_id")
 

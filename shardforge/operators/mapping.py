@@ -47,6 +47,7 @@ JSON_KINDS = {
     "STRING": "string", "BIGINT": "integer", "DECIMAL": "number", "DOUBLE": "number",
     "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array",
 }
+NUMBERS = ("integer", "number")
 _INTEGRAL = {"integer": "int", "long": "bigint", "short": "smallint", "byte": "tinyint"}
 
 
@@ -126,10 +127,30 @@ def _text(x: Column) -> Column:
     return F.try_variant_get(x, "$", "string")
 
 
-def _elements(x: Column, ftype: str) -> Column:
-    """The elements of a JSON array as (value, bad) structs."""
-    known = F.transform(F.try_variant_get(x, "$", "array<variant>"), lambda e: F.struct(e.alias("x"), value_kind(e).alias("kind"), _text(e).alias("text")))
-    typed = F.transform(known, lambda e: F.struct(e["kind"].alias("kind"), _scalar(e["x"], e["kind"], e["text"], ftype).alias("value")))
+# What stands before the next number outside strings, and that number.
+NUMBER_IN_JSON = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)"""
+
+
+def written_text(raw: Column, path: tuple[str, ...], leaf: T.DataType = T.StringType()) -> Column:
+    """The value at ``path`` with numbers as they stand in the JSON text, so that ``1.50`` keeps its zero."""
+    kind = leaf
+    for name in reversed(path):
+        kind = T.StructType([T.StructField(name, kind)])
+    value = F.from_json(F.regexp_replace(raw, NUMBER_IN_JSON, '$1"$2"'), kind)
+    for name in path:
+        value = value[name]
+    return value
+
+
+def _known_elements(x: Column) -> Column:
+    """The elements of a JSON array with their kind and text."""
+    return F.transform(F.try_variant_get(x, "$", "array<variant>"), lambda e: F.struct(e.alias("x"), value_kind(e).alias("kind"), _text(e).alias("text")))
+
+
+def _elements(known: Column, written: Column, ftype: str) -> Column:
+    """(value, bad) structs of known elements; ``written`` has their text as it stands in the document, if any is a number."""
+    text = lambda e, i: F.when(e["kind"].isin(*NUMBERS), F.get(written, i)).otherwise(e["text"]) if ftype == "string" else e["text"]
+    typed = F.transform(known, lambda e, i: F.struct(e["kind"].alias("kind"), _scalar(e["x"], e["kind"], text(e, i), ftype).alias("value")))
     return F.transform(typed, lambda e: F.struct(e["value"].alias("value"), (e["kind"].isNotNull() & e["value"].isNull()).alias("bad")))
 
 
@@ -163,7 +184,7 @@ def unknown_members(
     return F.concat(*parts) if len(parts) > 1 else here
 
 
-def _typed_fields(df: DataFrame, body: str, mapping: Mapping, multi_valued, exclude) -> tuple[DataFrame, Column, list[Column]]:
+def _typed_fields(df: DataFrame, body: str, raw: str, mapping: Mapping, multi_valued, exclude) -> tuple[DataFrame, Column, list[Column]]:
     """``df`` with working columns for each declared path, the typed document and its mismatch errors.
 
     Every step (member, kind and text, typed value) is a column of its own that the next one reads several
@@ -173,12 +194,21 @@ def _typed_fields(df: DataFrame, body: str, mapping: Mapping, multi_valued, excl
     number = {path: i for i, path in enumerate(paths)}
     leaves = [(i, mapping.field(".".join(path))) for path, i in number.items() if not mapping.is_object(path)]
     df = df.withColumns({f"_x{i}": member(F.col(body), path) for path, i in number.items()})
-    df = df.withColumns({f"_k{i}": value_kind(F.col(f"_x{i}")) for i in number.values()} | {f"_t{i}": _text(F.col(f"_x{i}")) for i, _ in leaves})
-    typed, lists = {}, {}
+    df = df.withColumns({f"_k{i}": value_kind(F.col(f"_x{i}")) for i in number.values()})
+    # Variants hold numbers by value. Where a number stands in a string field, its text is read again as written.
+    texts, parts, typed, lists = {}, {}, {}, {}
+    for i, spec in leaves:
+        text = _text(F.col(f"_x{i}"))
+        texts[f"_t{i}"] = F.when(F.col(f"_k{i}").isin(*NUMBERS), written_text(F.col(raw), spec.path)).otherwise(text) if spec.type == "string" else text
+        if spec.name in multi_valued:
+            texts[f"_e{i}"] = _known_elements(F.col(f"_x{i}"))
+            has_number = F.exists(f"_e{i}", lambda e: e["kind"].isin(*NUMBERS))
+            parts[f"_w{i}"] = F.when(has_number, written_text(F.col(raw), spec.path, T.ArrayType(T.StringType())))
+    df = df.withColumns(texts).withColumns(parts) if parts else df.withColumns(texts)
     for i, spec in leaves:
         typed[f"_v{i}"] = _scalar(*(F.col(f"_{c}{i}") for c in "xkt"), spec.type)
         if spec.name in multi_valued:
-            lists[f"_a{i}"] = _elements(F.col(f"_x{i}"), spec.type)
+            lists[f"_a{i}"] = _elements(F.col(f"_e{i}"), F.col(f"_w{i}"), spec.type)
     df = df.withColumns(typed | lists)
 
     errors = [F.when(F.col(f"_k{number[p]}") != "object", _error(".".join(p), "type_mismatch")) for p in mapping.objects if p in number]
@@ -228,7 +258,7 @@ def validate_json(
     parsed = df.withColumn("_body", parse_body(raw_col)).withColumn(
         "_object", F.coalesce(indexed & F.col("_body").isNotNull() & F.ltrim(F.col(raw_col), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
     ).withColumn("_body", F.when(F.col("_object"), F.col("_body")))
-    work, doc, checks = _typed_fields(parsed, "_body", mapping, multi_valued, exclude)
+    work, doc, checks = _typed_fields(parsed, "_body", raw_col, mapping, multi_valued, exclude)
     first = [F.when(F.col(key_col).isNull(), _error(None, "null_key"))] if key_col else []
     first.append(F.when(indexed & ~F.col("_object"), _error(None, "malformed_json")))
     errors = F.array_compact(F.array(*first, *checks)).cast(ERROR_TYPE)

@@ -316,7 +316,7 @@ def multi_type_index_build(spark: SparkSession, data_dir: str, num_shards: int =
     r_docs, r_t = placed_documents(reviews, review_m, REVIEW, num_shards, routed=True, exclude=("text",))
     quarantined = rejects(listings).unionByName(rejects(reviews)).select("seq", "doc_key", "field", "reason")
     docs = l_docs.unionByName(r_docs, allowMissingColumns=True)
-    opts = snap.BuildOptions(num_shards=num_shards, on_error="quarantine", exclude=("review.text",))
+    opts = snap.BuildOptions(num_shards=num_shards, on_error="quarantine", exclude=("review.text",), routing_field="review.routing")
     built = snap.write_snapshot(
         docs, dest, MARKET_INDEX, {LISTING: listing_m, REVIEW: review_m.without(["text"])},
         {LISTING: l_t, REVIEW: r_t}, opts, rejects=quarantined,

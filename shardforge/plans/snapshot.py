@@ -3,6 +3,7 @@
 Layout under a destination root::
 
     <dest>/manifests/snapshot_<index>.json      written last; its presence is the commit
+    <dest>/manifests/withdrawn_<index>.json     present once a snapshot may no longer be read
     <dest>/indices/<index>/<build_id>/
         docs/shard=<k>/segment=<s>/*.parquet    doc_no, _id, _key, _type, _version, _source,
                                                 _bytes, _hash, values (typed doc values)
@@ -41,6 +42,11 @@ FORMAT_VERSION = 1
 COMPRESSION = "zstd"
 
 
+def bloom_filter(column: str) -> dict[str, str]:
+    """Parquet options for a bloom filter on ``column``, sized by the values that a file holds."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 class BuildFailed(RuntimeError):
     """A build refused to publish (rejected rows in fail mode, or a failed check)."""
 
@@ -78,6 +84,10 @@ def manifest_path(dest: str, index: str) -> str:
     return f"{dest.rstrip('/')}/manifests/snapshot_{index}.json"
 
 
+def withdrawal_path(dest: str, index: str) -> str:
+    return f"{dest.rstrip('/')}/manifests/withdrawn_{index}.json"
+
+
 def build_root(dest: str, index: str, build_id: str) -> str:
     return f"{dest.rstrip('/')}/indices/{index}/{build_id}"
 
@@ -217,7 +227,7 @@ def write_snapshot(
         "doc_no", "_id", "_key", "_type", "_version", "_source", "_bytes",
         F.xxhash64("_id", "_source").alias("_hash"), "values", "shard", F.col("segment").cast("long"),
     )
-    out.write.option("compression", COMPRESSION).partitionBy("shard", "segment").parquet(f"{root}/docs")
+    out.write.options(compression=COMPRESSION, **bloom_filter("_id")).partitionBy("shard", "segment").parquet(f"{root}/docs")
 
     stored = spark.read.schema(out.schema).parquet(f"{root}/docs")
     index_parts = []
@@ -232,7 +242,7 @@ def write_snapshot(
         index_parts.append(kw.unionByName(text_postings(typed, mapping, carry)))
         norm_parts.append(field_norms(typed, mapping, carry))
     postings, norms = _union(index_parts), _union(norm_parts)
-    postings.write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/postings")
+    postings.write.options(compression=COMPRESSION, **bloom_filter("term")).partitionBy("shard").parquet(f"{root}/postings")
     norms.write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/norms")
     schemas = {"docs": out.schema, "postings": postings.schema, "norms": norms.schema}
     for name, table in (("rejects", rejects), ("versions", versions)):
@@ -398,6 +408,8 @@ def open_snapshot(spark: SparkSession, dest: str, index: str) -> Snapshot:
     mpath = manifest_path(dest, index)
     if not storage.exists(spark, mpath):
         raise SnapshotMissing(f"no snapshot {index!r} at {dest}")
+    if storage.exists(spark, withdrawal_path(dest, index)):
+        raise SnapshotMissing(f"snapshot {index!r} at {dest} was withdrawn")
     manifest = json.loads(storage.read_text(spark, mpath))
     snap = Snapshot(spark, dest, index, manifest)
     for name, listed in manifest["tables"].items():
@@ -409,6 +421,12 @@ def open_snapshot(spark: SparkSession, dest: str, index: str) -> Snapshot:
     return snap
 
 
+def withdraw_snapshot(snapshot: Snapshot, reason: str) -> None:
+    """From now on the snapshot can neither be opened nor listed. Its files stay until the storage's owner deletes them."""
+    note = {"index": snapshot.index, "build_id": snapshot.manifest["build_id"], "reason": reason, "withdrawn_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())}
+    storage.write_text_atomic(snapshot.spark, withdrawal_path(snapshot.dest, snapshot.index), json.dumps(note))
+
+
 def restore(spark: SparkSession, dest: str, index: str) -> DataFrame:
     return open_snapshot(spark, dest, index).docs()
 
@@ -416,8 +434,9 @@ def restore(spark: SparkSession, dest: str, index: str) -> DataFrame:
 def list_snapshots(spark: SparkSession, dest: str) -> DataFrame:
     """One row per committed snapshot under ``dest``: name, type, shard count, document count."""
     rows = []
-    for name in storage.list_names(spark, f"{dest.rstrip('/')}/manifests"):
-        if not (name.startswith("snapshot_") and name.endswith(".json")):
+    names = storage.list_names(spark, f"{dest.rstrip('/')}/manifests")
+    for name in names:
+        if not (name.startswith("snapshot_") and name.endswith(".json")) or name.replace("snapshot_", "withdrawn_", 1) in names:
             continue
         m = json.loads(storage.read_text(spark, f"{dest.rstrip('/')}/manifests/{name}"))
         rows.append((m["index"], m.get("doc_type") or ",".join(m["doc_types"]), int(m["num_shards"]),
