@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,9 +27,10 @@ STOP_WORDS = frozenset(
     auf das dem den der die ein eine er es für im ist mit nicht sich sie und von war zu
     como con del el los las más no para pero por se su una y""".split()
 )
+# A tag ends before the next one begins, except in quotes, so a page of unclosed tags is read in one pass.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>",
     re.S | re.I,
 )
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,6 +38,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 TRACKED = frozenset("article aside body button dialog div dl fieldset footer form head header html main menu nav ol section select table ul".split())
 ASIDE = frozenset("aside button dialog footer head menu nav select".split())
 MAIN = frozenset(("article", "main"))
+CAPTIONED = frozenset(("figure", "figcaption"))
+HREF = re.compile(r"\bhref\b", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
@@ -102,21 +106,24 @@ class Block(NamedTuple):
     place: bool | None  # None where the place decides nothing
     home: int  # the container it stands in
     heading: bool
+    card: bool  # one of the blocks inside a link, as in teasers of other pages
 
 
 def blocks(page: str) -> tuple[list[Block], list[int]]:
     """The page's blocks, and the parent of each container; parents come before what they hold."""
-    out: list[tuple[str, int, int, bool]] = []
+    out: list[tuple[str, int, int, bool, bool]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = [("", 0)]
     sizes, parents, kinds = [0], [0], [""]
+    open_names: Counter[str] = Counter()
     linked, in_link, heading, last_break, at = 0, False, False, -1, 0
+    inner = 0  # blocks opened since the current link began
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, linked, stack[-1][1], heading))
+            out.append((text, linked, stack[-1][1], heading, in_link and inner > 0))
             sizes[stack[-1][1]] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
@@ -136,23 +143,32 @@ def blocks(page: str) -> tuple[list[Block], list[int]]:
             parts.append(" ")
             last_break = at
         elif name in INLINE:
-            in_link = not ends if name == "a" else in_link
+            if name == "a":
+                in_link, inner = not ends and HREF.search(token[4]) is not None, 0
         else:
             close()
-            in_link, heading = False, name in HEADINGS and not ends
+            heading = name in HEADINGS and not ends
+            # A link lasts over the blocks inside it, until what holds it closes.
+            if name in CAPTIONED or ends and not inner:
+                in_link = False
+            elif name not in VOID:
+                inner += -1 if ends else 1
             if name in TRACKED and name not in VOID:
                 if not ends:
                     sizes.append(0)
                     parents.append(stack[-1][1])
                     kinds.append(kind(name, token[4]))
                     stack.append((name, len(kinds) - 1))
-                elif any(open_name == name for open_name, _ in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                    open_names[name] += 1
+                elif open_names[name]:
+                    closed = None
+                    while closed != name:
+                        closed = stack.pop()[0]
+                        open_names[closed] -= 1
     parts.append(page[at:])
     close()
     place = places(sizes, parents, kinds)
-    return [Block(text, linked, place[home], home, heading) for text, linked, home, heading in out], parents
+    return [Block(text, linked, place[home], home, heading, card) for text, linked, home, heading, card in out], parents
 
 
 def size(text: str) -> int:
@@ -168,8 +184,10 @@ def stop_share(text: str) -> float:
 def first_pass(found: list[Block], room: list[int]) -> list[bool | None]:
     """Labels by place, links and length; None for short blocks. ``room`` holds the text of each container."""
     labels = []
-    for text, linked, label, home, heading in found:
-        if label is None:
+    for text, linked, label, home, heading, card in found:
+        if card and label is not False:
+            label = None if heading else False
+        elif label is None:
             if linked > LINK_SHARE * len(text):
                 label = None if heading and len(text) < LONG else False
             elif size(text) >= SHORT:
@@ -216,7 +234,7 @@ def second_pass(found: list[Block], labels: list[bool | None], room: list[int],
     gap = LONG
     for i in range(len(found) - 1, -1, -1):
         if found[i].heading and labels[i] is None:
-            out[i] = gap < LONG
+            out[i] = gap < LONG and not (found[i].card and i + 1 < len(found) and found[i + 1].card)
         elif found[i].place is not False:
             gap = 0 if out[i] else gap + size(found[i].text)
     return out
@@ -226,7 +244,7 @@ def main_text(page: str) -> str:
     """The article's blocks in page order, one per line."""
     found, parents = blocks(page)
     room = [0] * len(parents)
-    for text, linked, place, home, _ in found:
+    for text, linked, place, home, _, _ in found:
         if place is None and linked <= LINK_SHARE * len(text):
             room[home] += size(text)
     labels = second_pass(found, first_pass(found, room), room, parents)

@@ -13,13 +13,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from shardforge.llm.shared import table
 
 WIDTH, FILTERS, CHUNK = 5, 16, 128
 STEP = CHUNK - WIDTH + 1
-SAMPLE_DOCS, SAMPLE_CHUNKS = 4000, 12
+SAMPLE_DOCS = 4000
 
 
 def chunks(text: str | None) -> np.ndarray:
@@ -37,8 +37,8 @@ class ByteNetwork:
     weights: np.ndarray
     bias: float
 
-    def pooled(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Maximum of each filter per chunk and the position where it occurs."""
+    def pooled(self, parts: np.ndarray, locate: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """Maximum of each filter per chunk and, on request, the position where it occurs."""
         high, where = [], []
         for at in range(0, len(parts), 64):
             block = parts[at : at + 64]
@@ -46,8 +46,9 @@ class ByteNetwork:
             for j in range(1, WIDTH):
                 total += self.filters[j].take(block[:, j : j + STEP], axis=0)
             high.append(total.max(axis=1))
-            where.append(total)
-        return np.concatenate(high), where
+            if locate:
+                where.append(total.argmax(axis=1))
+        return np.concatenate(high), np.concatenate(where) if locate else None
 
     def scores(self, texts: pd.Series) -> np.ndarray:
         out = np.empty(len(texts))
@@ -60,10 +61,14 @@ class ByteNetwork:
 
 
 def fit(parts: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int = 14, rate: float = 0.02) -> ByteNetwork:
-    """Train on chunks (rows of bytes), the document number of each in ascending order, and 0/1 labels."""
+    """Train on chunks (rows of bytes), the document number of each in ascending order, and 0/1 labels.
+
+    Without labels there is nothing to tell texts apart, and each scores 0.5.
+    """
     rng = np.random.default_rng(0)
     net = ByteNetwork(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), rng.normal(0, 0.5, FILTERS), 0.0)
     if not len(labels):
+        net.weights[:] = 0
         return net
     share = np.clip(labels.mean(), 0.01, 0.99)
     net.bias = float(np.log(share / (1 - share)))
@@ -76,8 +81,7 @@ def fit(parts: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int =
             docs = order[at : at + 64]
             rows = np.concatenate([np.arange(starts[d], starts[d + 1]) for d in docs])
             local = np.repeat(np.arange(len(docs)), starts[docs + 1] - starts[docs])
-            high, totals = net.pooled(parts[rows])
-            where = np.concatenate([total.argmax(axis=1) for total in totals])
+            high, where = net.pooled(parts[rows], locate=True)
             active = np.tanh(high)
             count = np.bincount(local, minlength=len(docs))[:, None]
             mean = np.stack([np.bincount(local, active[:, f], len(docs)) for f in range(FILTERS)], axis=1) / count
@@ -98,15 +102,6 @@ def fit(parts: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int =
     return net
 
 
-@F.pandas_udf(BinaryType())
-def _sample_chunks(texts: pd.Series) -> pd.Series:
-    def spread(text: str | None) -> bytes:
-        parts = chunks(text)
-        return parts[np.unique(np.linspace(0, len(parts) - 1, SAMPLE_CHUNKS).astype(int))].tobytes()
-
-    return texts.map(spread)
-
-
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth that is never learned from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(True))
@@ -115,16 +110,16 @@ def held_out(id_col: str = "doc_id") -> Column:
 def train(documents: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> ByteNetwork:
     """Fit on at most ``max_docs`` labelled documents outside the held-out fifth.
 
-    The sample is the same on every run. From each document, up to 12 chunks spread over the whole
-    text are learned from, so what reaches the driver is bounded. Null labels are left out.
+    The sample is the same on every run, and each of its texts is learned from as a whole. Null labels
+    are left out.
     """
     chosen = (
         labels.where(F.col("quality").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     )
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _sample_chunks("text").alias("parts"))
-    sample = rows.toPandas().sort_values(["doc_id", "parts"])
-    parts = [np.frombuffer(p, np.uint8).reshape(-1, CHUNK) for p in sample["parts"]]
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
+    sample = rows.toPandas().sort_values(["doc_id", "text"])
+    parts = [chunks(text) for text in sample["text"]]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     return fit(np.concatenate(parts) if parts else np.empty((0, CHUNK), np.uint8), owner, sample["quality"].to_numpy(float))
 

@@ -109,7 +109,7 @@ def _search(k: int):
 def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the highest integer inner product for every row where ``is_query`` holds.
 
-    Each component x becomes floor(256 * x), which must fit 32 bits. Rows without an id and
+    Each component x becomes floor(256 * x). Scores are 64-bit integers. Rows without an id and
     vectors that are null, empty or hold a null or non-finite component take no part. A repeated
     id counts once, with its greatest vector. Only vectors of equal length are compared.
 
@@ -119,7 +119,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vect
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     rows = (
         vectors.where(is_query.isNotNull() & F.col(id_col).isNotNull() & x.isNotNull() & (F.size(x) > 0) & ~bad)
-        .select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 256).cast("int")).alias("q"), is_query.alias("asks"))
+        .select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("q"), is_query.alias("asks"))
         .groupBy("id")
         .agg(F.max("q").alias("q"), F.max("asks").alias("asks"))
         .withColumn("length", F.size("q"))

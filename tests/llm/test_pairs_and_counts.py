@@ -127,6 +127,7 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
     vectors = rng.normal(0, 0.3, (400, 12))
     vectors[100:180] = vectors[100]
     vectors[300] *= 900
+    vectors[301, 3], vectors[350, 3] = 1e7, 3e6
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1050, [1.0, None] + [0.0] * 10), (1100, [float("nan")] * 12), (None, [1.0] * 12), (1150, [float("inf")] * 12), (1200, [])]
     got = topk_search.top_k(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, k=5)
