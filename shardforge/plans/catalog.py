@@ -113,6 +113,19 @@ def _catalog_snapshot(spark: SparkSession, data_dir: str, name: str = "catalog")
     return build_catalog(spark, data_dir, dest)
 
 
+def repair_catalog(spark: SparkSession, data_dir: str, dest: str, index: str = CATALOG_INDEX) -> DataFrame:
+    """Rebuild the damaged shards of a catalog snapshot from ``catalog_docs``; tell per shard what was wrong and what it holds now.
+
+    ``problem`` is ``missing``, ``changed`` or null for a sound shard. ``doc_count`` is counted from the repaired data.
+    """
+    documents = catalog_documents(spark, data_dir, num_shards=snap.read_manifest(spark, dest, index)["num_shards"]).filter(F.size("_errors") == 0)
+    problems = snap.repair_snapshot(spark, dest, index, snap.stored_documents(documents, catalog_mapping(spark, data_dir), doc_type=CATALOG_TYPE))
+    repaired = snap.open_snapshot(spark, dest, index)
+    shards = spark.createDataFrame([(shard, problems.get(shard)) for shard in range(repaired.num_shards)], "shard int, problem string")
+    held = repaired.docs().groupBy("shard").agg(F.count("*").alias("doc_count"))
+    return shards.join(held, "shard", "left").select("shard", "problem", F.coalesce("doc_count", F.lit(0)).cast("long").alias("doc_count"))
+
+
 # --------------------------------------------------------------- build jobs
 
 def snapshot_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

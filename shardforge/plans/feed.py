@@ -94,13 +94,17 @@ def _micros(c: str) -> Column:
     return F.unix_micros(F.col(c))
 
 
+def event_day() -> Column:
+    """The UTC date of ``event_time``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Per UTC event day: rows, rows more than ``late_seconds`` late, and the worst delay."""
     rows = deliveries(spark, data_dir)
     delay = (_micros("arrival_time") - _micros("event_time")) / F.lit(1_000_000.0)
-    day = F.date_from_unix_date(F.floor(_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
     return (
-        rows.select(day.alias("day"), delay.alias("delay"))
+        rows.select(event_day().alias("day"), delay.alias("delay"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("rows"),

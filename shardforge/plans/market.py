@@ -23,7 +23,7 @@ from shardforge.operators.postings import all_field as all_field_text
 from shardforge.operators.mapping import enable_last_member_wins, error_rows, validate_json
 from shardforge.plans import catalog, storage
 from shardforge.plans import snapshot as snap
-from shardforge.plans.feed import FLUSH_BYTES, FLUSH_SHARDS, MAX_SEGMENT_BYTES, MULTI_VALUED, current_rows, deliveries, feed
+from shardforge.plans.feed import FLUSH_BYTES, FLUSH_SHARDS, MAX_SEGMENT_BYTES, MULTI_VALUED, current_rows, deliveries, event_day, feed
 from shardforge.sources.tables import read_table
 from shardforge.sources.templates import Mapping, load_template
 
@@ -31,8 +31,9 @@ MARKET_INDEX = "market-2026.03"
 MARKET_TEMPLATE = "market"
 LISTING = "listing"
 MARKET_SHARDS = 16
+DAILY_SHARDS = 4
 LOOKUP_FIELDS = ["title", "category", "price"]
-FEED_COLUMNS = ("seq", "doc_type", "doc_key", "routing", "op", "version", "arrival_time")
+FEED_COLUMNS = ("seq", "doc_type", "doc_key", "routing", "op", "version", "arrival_time", *snap.SERIES)
 VERSION_COLUMNS = ("doc_key", "op", "version", "arrival_time", "seq")
 
 
@@ -57,12 +58,17 @@ def checked_listings(spark: SparkSession, data_dir: str, rows: DataFrame | None
 
 
 def rejects(checked: DataFrame) -> DataFrame:
-    """One row per (seq, field, reason) of the rejected rows."""
-    return error_rows(checked, "seq", "doc_key").dropDuplicates(
+    """One row per (seq, field, reason) of the rejected rows, with the row's index if the feed names one."""
+    return error_rows(checked, "seq", "doc_key", *series_of(checked)).dropDuplicates(
         ["seq", "field", "reason"]
     )
 
 
+def series_of(rows: DataFrame) -> list[str]:
+    """The column that spreads ``rows`` over several indexes, if there is one."""
+    return [c for c in snap.SERIES if c in rows.columns]
+
+
 def bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing delivery that cannot be indexed, one row per problem."""
     checked, _ = checked_listings(spark, data_dir)
@@ -76,9 +82,11 @@ def recency(prefix: str = "") -> Column:
 
 
 def current_feed_rows(checked: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The accepted rows reduced to each key's current row, deletes included."""
-    accepted = checked.filter(F.size("_errors") == 0).select(*columns)
-    return current_rows(accepted, ["doc_key"], [recency()])
+    """The accepted rows reduced to each key's current row (of each index), deletes included."""
+    series = series_of(checked)
+    accepted = checked.filter(F.size("_errors") == 0).select(*columns, *series)
+    # The key columns come back as part of the chosen row.
+    return current_rows(accepted, [*series, "doc_key"], [recency()])
 
 
 def placed_documents(checked: DataFrame, mapping: Mapping, doc_type: str, num_shards: int, *,
@@ -98,7 +106,7 @@ def shaped_documents(docs: DataFrame, mapping: Mapping, doc_type: str, num_shard
     doc = exclude_fields(F.col("doc"), doc_t, exclude) if exclude else F.col("doc")
     placed_by = routing_value("routing", "doc_key") if routed else F.col("doc_key")
     shaped = docs.select(
-        F.col("doc_key").alias("_key"), "version", "seq", "size", doc.alias("doc"), shard_of(placed_by, num_shards).alias("shard")
+        F.col("doc_key").alias("_key"), "version", "seq", "size", doc.alias("doc"), shard_of(placed_by, num_shards).alias("shard"), *series_of(docs)
     ).withColumn("_source", to_source("doc"))
     kept = mapping.without(list(exclude)) if exclude else mapping
     columns = {"order_col": "seq", "size_col": "size"} if ordered else {}
@@ -233,6 +241,34 @@ def segmented_snapshot_build(spark: SparkSession, data_dir: str, num_shards: int
     return layout.segment_sizes(snap.restore(spark, built.dest, built.index))
 
 
+# ------------------------------------------------------------- daily indexes
+
+def build_daily(spark: SparkSession, data_dir: str, dest: str, num_shards: int = DAILY_SHARDS) -> list[snap.Snapshot]:
+    """One listing index per UTC day of ``event_time``, named ``market-YYYY.MM.DD``, each a snapshot of its own.
+
+    A day holds its own current rows: a key may be stored on one day and deleted on the next. All days are
+    written in one pass over the feed; rejected rows are set aside with their day.
+    """
+    rows = feed(spark, data_dir).withColumn("index_name", F.concat(F.lit("market-"), F.date_format(event_day(), "yyyy.MM.dd")))
+    checked, mapping = checked_listings(spark, data_dir, rows)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored, doc_t = placed_documents(checked, mapping, LISTING, num_shards)
+        return snap.write_series(
+            stored, dest, "market-daily", {LISTING: mapping}, {LISTING: doc_t}, snap.BuildOptions(num_shards=num_shards, on_error="quarantine"),
+            rejects=rejects(checked), versions=current_feed_rows(checked, VERSION_COLUMNS),
+        )
+    finally:
+        checked.unpersist()
+
+
+def daily_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily listing indexes and list every shard of each from its manifest."""
+    days = build_daily(spark, data_dir, storage.work_dir(spark, "daily"))
+    return spark.createDataFrame([(day.index, s["shard"], s["doc_count"]) for day in days for s in day.manifest["shards"]],
+                                 "index_name string, shard int, doc_count long")
+
+
 # --------------------------------------------------------- incremental builds
 
 def upsert_snapshot(spark: SparkSession, previous: snap.Snapshot, index: str, rows: DataFrame) -> snap.Snapshot:

@@ -3,6 +3,7 @@
 Layout under a destination root::
 
     <dest>/manifests/snapshot_<index>.json      written last; its presence is the commit
+    <dest>/manifests/revision_<n>_<index>.json  manifest after the n-th repair; the last one counts
     <dest>/manifests/withdrawn_<index>.json     present once a snapshot may no longer be read
     <dest>/indices/<index>/<build_id>/
         docs/shard=<k>/segment=<s>/*.parquet    doc_no, _id, _key, _type, _version, _source,
@@ -12,6 +13,10 @@ Layout under a destination root::
         rejects/*.parquet                       rows refused by validation
         versions/*.parquet                      feed builds: each key's current row, deletes included
         files/*.parquet                         every data file above with its size, shard, segment and contents
+        repairs/<repair_id>/...                 the same tables for shards that were rebuilt later
+
+A series of indexes is written in one pass under ``<dest>/indices/<series>/<build_id>``, where each table has
+a folder ``index_name=<index>`` per index; every index has a manifest of its own.
 
 Every build writes under a fresh ``build_id`` and is invisible until its
 manifest is renamed into place, so a stopped build leaves nothing readable
@@ -25,7 +30,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +44,7 @@ from shardforge.functions.text import from_source
 from shardforge.sources.templates import Mapping
 
 FORMAT_VERSION = 1
+SERIES = ("index_name",)
 COMPRESSION = "zstd"
 
 
@@ -84,6 +90,10 @@ def manifest_path(dest: str, index: str) -> str:
     return f"{dest.rstrip('/')}/manifests/snapshot_{index}.json"
 
 
+def revision_path(dest: str, index: str, revision: int) -> str:
+    return f"{dest.rstrip('/')}/manifests/revision_{revision}_{index}.json"
+
+
 def withdrawal_path(dest: str, index: str) -> str:
     return f"{dest.rstrip('/')}/manifests/withdrawn_{index}.json"
 
@@ -152,6 +162,7 @@ def stored_documents(
         version.alias("_version"),
         doc_values(F.col(doc_col), doc_schema, mapping).alias("values"),
         *[F.col(c).alias(name) for c, name in ((order_col, "_order"), (size_col, "_bytes")) if c],
+        *[c for c in SERIES if c in df.columns],
     )
 
 
@@ -174,6 +185,8 @@ def number_documents(docs: DataFrame, opts: BuildOptions) -> DataFrame:
     With ``flush_bytes``, a segment begins when the bytes before a document pass a multiple of it; with
     ``max_segment_bytes``, adjacent segments are then merged up to that size.
     """
+    size = F.col("_bytes") if "_bytes" in docs.columns else F.octet_length("_source")
+    docs = docs.withColumn("_bytes", size.cast("long"))
     order = ["_order"] if "_order" in docs.columns else ["_type", "_key", "_source"]
     range_col = order[0] if len(order) == 1 else None
     cells, _ = spread(docs, "shard", opts.num_shards, buckets=opts.tasks_per_shard, hash_cols=order, range_col=range_col)
@@ -221,42 +234,57 @@ def write_snapshot(
     build_id = new_build_id()
     root = build_root(dest, index, build_id)
 
-    size = F.col("_bytes") if "_bytes" in docs.columns else F.octet_length("_source")
-    numbered = doc_id_assign(number_documents(docs.withColumn("_bytes", size.cast("long")), opts), opts.id_mode)
-    out = numbered.select(
+    schemas = write_tables(number_documents(docs, opts), root, mappings, doc_schemas, opts.id_mode, rejects=rejects, versions=versions)
+    files = _list_files(spark, root, schemas).withColumn("index_name", F.lit(index))
+    manifest = {**_base_manifest(index, build_id, mappings, doc_schemas, opts), **(extra or {}), **_contents(files, [index], schemas, opts.num_shards)[index]}
+    staged = Staged(dest, index, build_id, manifest)
+    if not commit:
+        return staged
+    return commit_snapshot(spark, staged)
+
+
+def write_tables(numbered: DataFrame, root: str, mappings: dict[str, Mapping], doc_schemas: dict[str, T.StructType], id_mode: str,
+                 *, rejects: DataFrame | None = None, versions: DataFrame | None = None) -> dict[str, T.StructType]:
+    """Write numbered documents with their postings and norms, and the other tables, under ``root``; return their schemas.
+
+    A column ``index_name`` splits every table into a folder per index.
+    """
+    spark, series = numbered.sparkSession, [c for c in SERIES if c in numbered.columns]
+    out = doc_id_assign(numbered, id_mode).select(
         "doc_no", "_id", "_key", "_type", "_version", "_source", "_bytes",
-        F.xxhash64("_id", "_source").alias("_hash"), "values", "shard", F.col("segment").cast("long"),
+        F.xxhash64("_id", "_source").alias("_hash"), "values", *series, "shard", F.col("segment").cast("long"),
     )
-    out.write.options(compression=COMPRESSION, **bloom_filter("_id")).partitionBy("shard", "segment").parquet(f"{root}/docs")
+    out.write.options(compression=COMPRESSION, **bloom_filter("_id")).partitionBy(*series, "shard", "segment").parquet(f"{root}/docs")
 
     stored = spark.read.schema(out.schema).parquet(f"{root}/docs")
     index_parts = []
     norm_parts = []
     for doc_type, mapping in mappings.items():
         schema = doc_schemas[doc_type]
-        typed = stored.filter(F.col("_type") == doc_type).select(
-            "_type", "shard", "doc_no", from_source("_source", schema).alias("doc")
-        )
-        carry = ["_type", "shard", "doc_no"]
+        carry = [*series, "_type", "shard", "doc_no"]
+        typed = stored.filter(F.col("_type") == doc_type).select(*carry, from_source("_source", schema).alias("doc"))
         kw = keyword_postings(typed, mapping, carry).withColumn("positions", F.lit(None).cast("array<int>"))
         index_parts.append(kw.unionByName(text_postings(typed, mapping, carry)))
         norm_parts.append(field_norms(typed, mapping, carry))
     postings, norms = _union(index_parts), _union(norm_parts)
-    postings.write.options(compression=COMPRESSION, **bloom_filter("term")).partitionBy("shard").parquet(f"{root}/postings")
-    norms.write.option("compression", COMPRESSION).partitionBy("shard").parquet(f"{root}/norms")
+    postings.write.options(compression=COMPRESSION, **bloom_filter("term")).partitionBy(*series, "shard").parquet(f"{root}/postings")
+    norms.write.option("compression", COMPRESSION).partitionBy(*series, "shard").parquet(f"{root}/norms")
     schemas = {"docs": out.schema, "postings": postings.schema, "norms": norms.schema}
     for name, table in (("rejects", rejects), ("versions", versions)):
         if table is not None:
-            table.write.option("compression", COMPRESSION).parquet(f"{root}/{name}")
+            table.write.option("compression", COMPRESSION).partitionBy(*series).parquet(f"{root}/{name}")
             schemas[name] = table.schema
+    return schemas
 
-    manifest = {
+
+def _base_manifest(index: str, build_id: str, mappings: dict[str, Mapping], doc_schemas: dict[str, T.StructType], opts: BuildOptions) -> dict:
+    """The manifest's part that is known before any data is written."""
+    return {
         "format_version": FORMAT_VERSION,
         "index": index,
         "doc_types": sorted(mappings),
         "doc_type": next(iter(mappings)) if len(mappings) == 1 else None,
         "build_id": build_id,
-        "root": root,
         "num_shards": opts.num_shards,
         "routing_field": opts.routing_field,
         "id_mode": opts.id_mode,
@@ -269,13 +297,43 @@ def write_snapshot(
         "mappings": {t: m.to_json() for t, m in mappings.items()},
         "doc_schemas": {t: s.json() for t, s in doc_schemas.items()},
         "created_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
-        **(extra or {}),
     }
-    manifest.update(_describe(spark, root, opts.num_shards, schemas))
-    staged = Staged(dest, index, build_id, manifest)
-    if not commit:
-        return staged
-    return commit_snapshot(spark, staged)
+
+
+def write_series(docs: DataFrame, dest: str, series: str, mappings: dict[str, Mapping], doc_schemas: dict[str, T.StructType],
+                 opts: BuildOptions, *, rejects: DataFrame | None = None, versions: DataFrame | None = None) -> list["Snapshot"]:
+    """Publish one snapshot per value of the column ``index_name``, all written in one pass over ``docs``.
+
+    Every index has ``opts.num_shards`` shards and a manifest of its own, written after all data. ``rejects`` and
+    ``versions`` also have ``index_name``; an index without documents gets no snapshot. The driver holds the names
+    and shard counts of the indexes, as it writes their manifests.
+    """
+    opts.check()
+    spark, docs = docs.sparkSession, storage.stored(docs)
+    names = [r["index_name"] for r in docs.select("index_name").distinct().orderBy("index_name").collect()]
+    taken = [name for name in names if storage.exists(spark, manifest_path(dest, name))]
+    if taken:
+        raise FileExistsError(f"snapshots {taken[:5]} already exist at {dest}")
+    if rejects is not None and opts.on_error == "fail" and not rejects.isEmpty():
+        raise BuildFailed(f"build of {series!r} has rejected rows and runs in fail mode")
+    if not names:
+        return []
+    build_id = new_build_id()
+    root = build_root(dest, series, build_id)
+    # Shards of all indexes are numbered through, so that the documents of each are counted on their own.
+    places = spark.createDataFrame(list(enumerate(names)), "_place int, index_name string")
+    slots = docs.join(F.broadcast(places), "index_name").withColumn("shard", F.col("_place") * opts.num_shards + F.col("shard")).drop("_place")
+    numbered = number_documents(slots, replace(opts, num_shards=len(names) * opts.num_shards)).withColumn("shard", F.col("shard") % opts.num_shards)
+    schemas = write_tables(numbered, root, mappings, doc_schemas, opts.id_mode, rejects=rejects, versions=versions)
+    contents = _contents(_list_files(spark, root, schemas, SERIES), names, schemas, opts.num_shards)
+    published = []
+    for name in names:
+        manifest = {**_base_manifest(name, build_id, mappings, doc_schemas, opts), "series": series, "file_list": f"files/index_name={name}", **contents[name]}
+        for table, listed in manifest["tables"].items():
+            listed["folder"] = f"{table}/index_name={name}"
+        storage.write_text_atomic(spark, manifest_path(dest, name), json.dumps(manifest, indent=1))
+        published.append(Snapshot(spark, dest, name, manifest))
+    return published
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -288,48 +346,54 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 FILES_SCHEMA = "table string, path string, size long, shard int, segment long, rows long, source_bytes long, checksum decimal(38,0)"
 
 
-def data_files(spark: SparkSession, root: str, schemas: dict[str, T.StructType], text_hash: bool = False) -> DataFrame:
+def data_files(scans: dict[str, list[DataFrame]], build_id: str, series: tuple[str, ...] = (), text_hash: bool = False) -> DataFrame:
     """One row per data file of a build: its table, path, size, shard, segment and what it holds.
 
-    Contents are counted from the written data in one pass. The checksum adds up the documents' stored
-    hashes, or with ``text_hash`` hashes of the text itself.
+    ``scans`` are plain reads of each table's folders. Contents are counted from the written data in one pass.
+    The checksum adds up the documents' stored hashes, or with ``text_hash`` hashes of the text itself.
     """
     found = []
-    for name, schema in schemas.items():
+    for name, scan in ((name, scan) for name, parts in scans.items() for scan in parts):
         docs = name == "docs"
-        rows = spark.read.schema(schema).parquet(f"{root}/{name}").select(
-            F.substring_index("_metadata.file_path", f"{root.rsplit('/', 1)[1]}/", -1).alias("path"), F.col("_metadata.file_size").alias("size"),
-            *[F.col(c) if c in schema.names else F.lit(None).cast(t).alias(c) for c, t in (("shard", "int"), ("segment", "long"))],
+        rows = scan.select(
+            F.substring_index("_metadata.file_path", f"{build_id}/", -1).alias("path"), F.col("_metadata.file_size").alias("size"), *series,
+            *[F.col(c) if c in scan.columns else F.lit(None).cast(t).alias(c) for c, t in (("shard", "int"), ("segment", "long"))],
             F.col("_bytes").alias("_b") if docs else F.lit(0).alias("_b"),
             (F.xxhash64("_id", "_source") if text_hash else F.col("_hash")).alias("_h") if docs else F.lit(0).alias("_h"),
         )
-        found.append(rows.groupBy(F.lit(name).alias("table"), "path", "size", "shard", "segment").agg(
+        found.append(rows.groupBy(F.lit(name).alias("table"), "path", "size", *series, "shard", "segment").agg(
             F.count("*").alias("rows"), F.sum("_b").cast("long").alias("source_bytes"), F.sum(F.col("_h").cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum")))
     return _union(found)
 
 
-def shard_rows(files: DataFrame, num_shards: int) -> list[dict]:
-    """Documents, bytes, checksum and status per shard from the file list, every shard 0..n-1 listed."""
-    stats = files.where("table = 'docs'").groupBy("shard").agg(*[F.sum(c).alias(c) for c in ("rows", "source_bytes", "checksum")])
-    shards = files.sparkSession.range(num_shards).select(F.col("id").cast("int").alias("shard"))
-    rows = shards.join(stats, "shard", "left").fillna(0).orderBy("shard").collect()
-    return [
-        {"shard": r["shard"], "doc_count": r["rows"], "source_bytes": r["source_bytes"], "checksum": str(r["checksum"]), "status": "ok" if r["rows"] else "empty"}
-        for r in rows
-    ]
+def _list_files(spark: SparkSession, root: str, schemas: dict[str, T.StructType], series: tuple[str, ...] = (), text_hash: bool = False) -> DataFrame:
+    """Write the file list of a build beside its tables and read it back."""
+    scans = {name: [spark.read.schema(schema).parquet(f"{root}/{name}")] for name, schema in schemas.items()}
+    data_files(scans, root.rsplit("/", 1)[1], series, text_hash).write.partitionBy(*series).parquet(f"{root}/files")
+    return spark.read.schema(FILES_SCHEMA + "".join(f", {c} string" for c in series)).parquet(f"{root}/files")
 
 
-def _describe(spark: SparkSession, root: str, num_shards: int, schemas: dict[str, T.StructType], text_hash: bool = False) -> dict:
-    """Write the file list of a build and return the manifest's part on it."""
-    data_files(spark, root, schemas, text_hash).write.parquet(f"{root}/files")
-    files = spark.read.schema(FILES_SCHEMA).parquet(f"{root}/files")
-    counts = {r["table"]: r["count"] for r in files.groupBy("table").count().collect()}
-    shards = shard_rows(files, num_shards)
-    return {
-        "tables": {name: {"schema": schema.jsonValue(), "files": counts.get(name, 0)} for name, schema in schemas.items()},
-        "shards": shards,
-        "doc_count": sum(s["doc_count"] for s in shards),
-    }
+def _contents(files: DataFrame, names: list[str], schemas: dict[str, T.StructType], num_shards: int) -> dict[str, dict]:
+    """Each index's part of the manifest on what its files hold; every shard 0..n-1 is listed."""
+    sums = [F.sum(c).alias(c) for c in ("rows", "source_bytes", "checksum")]
+    held = {(r["index_name"], r["table"], r["shard"]): r for r in files.groupBy("index_name", "table", "shard").agg(F.count("*").alias("files"), *sums).collect()}
+    n_files: dict[tuple, int] = {}
+    for (name, table, _), r in held.items():
+        n_files[name, table] = n_files.get((name, table), 0) + r["files"]
+    out = {}
+    for name in names:
+        shards = []
+        for shard in range(num_shards):
+            r = held.get((name, "docs", shard))
+            rows, size, checksum = (r["rows"], r["source_bytes"], r["checksum"]) if r else (0, 0, 0)
+            shards.append({"shard": shard, "doc_count": rows, "source_bytes": size, "checksum": str(checksum), "status": "ok" if rows else "empty"})
+        tables = {table: {"schema": _without(schema, SERIES).jsonValue(), "files": n_files.get((name, table), 0)} for table, schema in schemas.items()}
+        out[name] = {"tables": tables, "shards": shards, "doc_count": sum(s["doc_count"] for s in shards)}
+    return out
+
+
+def _without(schema: T.StructType, columns: tuple[str, ...]) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name not in columns])
 
 
 def commit_snapshot(spark: SparkSession, staged: Staged) -> "Snapshot":
@@ -349,7 +413,7 @@ class Snapshot:
 
     @property
     def root(self) -> str:
-        return build_root(self.dest, self.index, self.manifest["build_id"])
+        return build_root(self.dest, self.manifest.get("series", self.index), self.manifest["build_id"])
 
     @property
     def num_shards(self) -> int:
@@ -368,10 +432,24 @@ class Snapshot:
     def schemas(self) -> dict[str, T.StructType]:
         return {name: T.StructType.fromJson(t["schema"]) for name, t in self.manifest["tables"].items()}
 
-    def _table(self, name: str) -> DataFrame:
+    def _scans(self, name: str, **options) -> list[DataFrame]:
+        """Reads of a table's folders: the build's own, less the shards rebuilt since, then those of each repair."""
         if name not in self.manifest["tables"]:
             raise ValueError(f"snapshot {self.index!r} has no {name} table")
-        return self.spark.read.schema(self.schemas()[name]).parquet(f"{self.root}/{name}")
+        listed, schema = self.manifest["tables"][name], self.schemas()[name]
+        read = self.spark.read.options(**options).schema(schema)
+        repairs = {int(shard): folder for shard, folder in self.manifest.get("repairs", {}).items()} if "shard" in schema.names else {}
+        # An index of a series has no folder for a table without rows.
+        scans = [read.parquet(f"{self.root}/{listed.get('folder', name)}")] if listed["files"] or "folder" not in listed else []
+        if repairs:
+            scans = [scan.where(~F.col("shard").isin(list(repairs))) for scan in scans]
+        for folder in sorted(set(repairs.values())):
+            scans.append(read.parquet(f"{self.root}/{folder}/{name}").where(F.col("shard").isin([s for s, f in repairs.items() if f == folder])))
+        return scans
+
+    def _table(self, name: str) -> DataFrame:
+        scans = self._scans(name)
+        return _union(scans) if scans else self.spark.createDataFrame([], self.schemas()[name])
 
     def docs(self) -> DataFrame:
         """All stored documents."""
@@ -392,7 +470,7 @@ class Snapshot:
 
     def files(self) -> DataFrame:
         """Every data file of the snapshot with its size, shard, segment and contents."""
-        return self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.root}/files")
+        return self.spark.read.schema(FILES_SCHEMA).parquet(f"{self.root}/{self.manifest.get('file_list', 'files')}")
 
     def shards(self) -> DataFrame:
         """The manifest's shard rows as a table."""
@@ -403,21 +481,30 @@ class Snapshot:
         )
 
 
-def open_snapshot(spark: SparkSession, dest: str, index: str) -> Snapshot:
-    """Open a committed snapshot by destination and index name; the manifest is read first."""
-    mpath = manifest_path(dest, index)
-    if not storage.exists(spark, mpath):
+def read_manifest(spark: SparkSession, dest: str, index: str) -> dict:
+    """The manifest of a committed snapshot, as its last repair left it."""
+    path, revision = manifest_path(dest, index), 0
+    if not storage.exists(spark, path):
         raise SnapshotMissing(f"no snapshot {index!r} at {dest}")
     if storage.exists(spark, withdrawal_path(dest, index)):
         raise SnapshotMissing(f"snapshot {index!r} at {dest} was withdrawn")
-    manifest = json.loads(storage.read_text(spark, mpath))
-    snap = Snapshot(spark, dest, index, manifest)
-    for name, listed in manifest["tables"].items():
+    while storage.exists(spark, revision_path(dest, index, revision + 1)):
+        revision += 1
+        path = revision_path(dest, index, revision)
+    return json.loads(storage.read_text(spark, path))
+
+
+def open_snapshot(spark: SparkSession, dest: str, index: str) -> Snapshot:
+    """Open a committed snapshot by destination and index name; the manifest is read first."""
+    snap = Snapshot(spark, dest, index, read_manifest(spark, dest, index))
+    for name, listed in snap.manifest["tables"].items():
         present = snap._table(name).inputFiles() if listed["files"] else []
-        if len(present) < listed["files"]:
-            held = {p.rsplit(f"{manifest['build_id']}/", 1)[-1] for p in present}
+        # Folders of a repaired snapshot also hold files that no longer count, so their number tells nothing.
+        if len(present) < listed["files"] or "repairs" in snap.manifest:
+            held = {p.rsplit(f"{snap.manifest['build_id']}/", 1)[-1] for p in present}
             missing = [r["path"] for r in snap.files().where(F.col("table") == name).select("path").toLocalIterator() if r["path"] not in held]
-            raise FileNotFoundError(f"snapshot {index!r} lists missing files: {missing[:5]}")
+            if missing:
+                raise FileNotFoundError(f"snapshot {index!r} lists missing files: {missing[:5]}")
     return snap
 
 
@@ -438,7 +525,7 @@ def list_snapshots(spark: SparkSession, dest: str) -> DataFrame:
     for name in names:
         if not (name.startswith("snapshot_") and name.endswith(".json")) or name.replace("snapshot_", "withdrawn_", 1) in names:
             continue
-        m = json.loads(storage.read_text(spark, f"{dest.rstrip('/')}/manifests/{name}"))
+        m = read_manifest(spark, dest, name.removeprefix("snapshot_").removesuffix(".json"))
         rows.append((m["index"], m.get("doc_type") or ",".join(m["doc_types"]), int(m["num_shards"]),
                      int(m["doc_count"]), m["build_id"]))
     return spark.createDataFrame(
@@ -469,9 +556,10 @@ def publish_snapshot(spark: SparkSession, src_dest: str, index: str, dest: str)
     folders = {"docs": ["shard", "segment"], "postings": ["shard"], "norms": ["shard"]}
     for name in src.manifest["tables"]:
         src._table(name).write.option("compression", COMPRESSION).partitionBy(*folders.get(name, [])).parquet(f"{root}/{name}")
-    manifest = dict(src.manifest)
-    manifest.update({"build_id": build_id, "root": root, "published_from": src.root})
-    manifest.update(_describe(spark, root, src.num_shards, src.schemas(), text_hash=True))
+    manifest = {k: v for k, v in src.manifest.items() if k not in ("series", "file_list", "repairs", "revision")}
+    manifest.update({"build_id": build_id, "published_from": src.root})
+    files = _list_files(spark, root, src.schemas(), text_hash=True).withColumn("index_name", F.lit(index))
+    manifest.update(_contents(files, [index], src.schemas(), src.num_shards)[index])
     expected = {s["shard"]: (s["doc_count"], s["checksum"]) for s in src.manifest["shards"]}
     got = {s["shard"]: (s["doc_count"], s["checksum"]) for s in manifest["shards"]}
     if expected != got:
@@ -510,3 +598,60 @@ def snapshot_verify(expected: DataFrame, restored: DataFrame) -> DataFrame:
     missing = e.exceptAll(r).select("_key", F.lit("missing").alias("problem"))
     unexpected = r.exceptAll(e).select("_key", F.lit("unexpected").alias("problem"))
     return missing.unionByName(unexpected)
+
+
+# --------------------------------------------------------------------- repair
+
+def shard_problems(snapshot: Snapshot) -> DataFrame:
+    """(shard, problem) of every damaged shard, found by reading all its files and comparing them with the file list.
+
+    ``missing`` means that no document is left of a shard that had some, ``changed`` any other difference in
+    documents, postings or norms. Files that can't be read count as lost.
+    """
+    tables = [name for name, schema in snapshot.schemas().items() if "shard" in schema.names]
+    scans = {name: snapshot._scans(name, ignoreCorruptFiles=True, ignoreMissingFiles=True) for name in tables}
+    facts = ("shard", "table", "size", "rows", "checksum")
+    held = data_files(scans, snapshot.manifest["build_id"], text_hash=True).select("path", F.struct(*facts).alias("held"))
+    listed = snapshot.files().where(F.col("table").isin(tables)).select("path", F.struct(*facts).alias("listed"))
+    return (
+        listed.join(held, "path", "full_outer").groupBy(F.coalesce("listed.shard", "held.shard").alias("shard"))
+        .agg(
+            F.bool_or(~F.equal_null(F.col("listed"), F.col("held"))).alias("damaged"),
+            *[F.sum(F.when(F.col(f"{side}.table") == "docs", F.col(f"{side}.rows")).otherwise(0)).alias(f"n_{side}") for side in ("listed", "held")],
+        )
+        .where("damaged").select("shard", F.when(F.expr("n_held = 0 and n_listed > 0"), "missing").otherwise("changed").alias("problem"))
+    )
+
+
+def repair_snapshot(spark: SparkSession, dest: str, index: str, docs: DataFrame) -> dict[int, str]:
+    """Rebuild the damaged shards of a snapshot from ``docs`` and return what was wrong with each.
+
+    ``docs`` is the build's input in the columns of :func:`stored_documents`; only the rows of damaged shards are
+    used. They are written beside the old files, with postings and norms, and count once a new revision of the
+    manifest names them. Files of sound shards stay as they are, and nothing is deleted. If a rebuilt shard doesn't
+    hold the documents that the manifest promises, the input has changed since the build and the repair fails.
+    """
+    snapshot = Snapshot(spark, dest, index, read_manifest(spark, dest, index))
+    problems = {r["shard"]: r["problem"] for r in shard_problems(snapshot).collect()}
+    if not problems:
+        return problems
+    old, folder = snapshot.manifest, f"repairs/{new_build_id()}"
+    opts = BuildOptions(snapshot.num_shards, old["id_mode"], flush_bytes=old["flush_bytes"], max_segment_bytes=old["max_segment_bytes"])
+    types, damaged = old["doc_types"], F.col("shard").isin(list(problems))
+    numbered = number_documents(docs.where(damaged), opts)
+    schemas = write_tables(numbered, f"{snapshot.root}/{folder}", {t: snapshot.mapping(t) for t in types}, {t: snapshot.doc_schema(t) for t in types}, opts.id_mode)
+    scans = {name: [spark.read.schema(schema).parquet(f"{snapshot.root}/{folder}/{name}")] for name, schema in schemas.items()}
+    files = snapshot.files().where(F.col("shard").isNull() | ~damaged).unionByName(data_files(scans, old["build_id"]))
+    files.write.parquet(f"{snapshot.root}/{folder}/files")
+    files = spark.read.schema(FILES_SCHEMA).parquet(f"{snapshot.root}/{folder}/files").withColumn("index_name", F.lit(index))
+    new = _contents(files, [index], snapshot.schemas(), snapshot.num_shards)[index]
+    wrong = [s["shard"] for s, promised in zip(new["shards"], old["shards"]) if s != promised]
+    if wrong:
+        raise BuildFailed(f"the input no longer gives the documents of shards {wrong[:10]} of {index!r}")
+    for name, listed in old["tables"].items():
+        new["tables"][name] = {**listed, "files": new["tables"][name]["files"]}
+    revision = old.get("revision", 0) + 1
+    repairs = {**old.get("repairs", {}), **{str(shard): folder for shard in problems}}
+    manifest = {**old, **new, "revision": revision, "repairs": repairs, "file_list": f"{folder}/files"}
+    storage.write_text_atomic(spark, revision_path(dest, index, revision), json.dumps(manifest, indent=1))
+    return problems

@@ -78,6 +78,44 @@ def test_segments_are_cut_in_order_of_delivery_and_merged(spark, full, current):
     assert documents(built) == documents(full)
 
 
+def test_daily_indexes_hold_each_days_current_documents(spark, full):
+    refused = {r["seq"] for r in full.rejects().select("seq").collect()}
+    best, delivered = {}, defaultdict(set)
+    for r in spark.read.parquet(f"{ODD}/doc_feed.parquet").where("doc_type = 'listing'").withColumn("day", F.date_format("event_time", "yyyy.MM.dd")).collect():
+        if r["seq"] in refused:
+            delivered[r["day"]].add(r["seq"])
+        elif r["doc_key"] is not None:
+            rank = (r["version"] is not None, r["version"] or 0, r["arrival_time"], r["seq"])
+            place = (f"market-{r['day']}", r["doc_key"])
+            if place not in best or rank > best[place][0]:
+                best[place] = (rank, r["op"], r["version"])
+    expected = defaultdict(dict)
+    for (index, key), (_, op, version) in best.items():
+        if op == "index":
+            expected[index][key] = version
+    dest = storage.work_dir(spark, "t-daily")
+    days = {day.index: day for day in market.build_daily(spark, ODD, dest)}
+    assert set(days) == set(expected)
+    for index, day in days.items():
+        counts = [0] * market.DAILY_SHARDS
+        for key in expected[index]:
+            counts[java_hash(key) % market.DAILY_SHARDS] += 1
+        assert [s["doc_count"] for s in day.manifest["shards"]] == counts
+    # One day is a snapshot like any other: it opens by name, restores, and can be copied elsewhere.
+    index = max(expected, key=lambda name: len(expected[name]))
+    day = snap.open_snapshot(spark, dest, index)
+    stored = day.docs().select("_id", "_version", "shard", "doc_no").collect()
+    assert {r["_id"]: r["_version"] for r in stored} == expected[index]
+    for shard in range(market.DAILY_SHARDS):
+        numbers = sorted(r["doc_no"] for r in stored if r["shard"] == shard)
+        assert numbers == list(range(len(numbers)))
+    assert {r["seq"] for r in day.rejects().collect()} == delivered[index.removeprefix("market-")]
+    copy = snap.publish_snapshot(spark, dest, index, storage.work_dir(spark, "t-daily-copy"))
+    assert documents(copy) == documents(day)
+    assert copy.postings().count() == day.postings().count() > 0
+    assert snap.list_snapshots(spark, dest).count() == len(expected)
+
+
 def test_incremental_build_equals_full_build(spark, full, current):
     out = market.incremental_snapshot_upsert(spark, ODD).collect()
     assert {r["_id"]: (r["shard"], r["version"]) for r in out} == {
