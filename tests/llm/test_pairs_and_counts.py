@@ -213,6 +213,21 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert again == {r["doc_id"]: r["mix"] for r in got}
 
 
+def test_mix_odds_differ_between_documents(spark):
+    """Of documents with w**2 words, those sampled follow odds proportional to w, and the target is met."""
+    rows = [(i, "w " * (4, 100)[i % 2], "a", i, "x") for i in range(6000)] + [(-1 - i, "w " * 500, "b", i, "x") for i in range(900)]
+    documents = spark.createDataFrame(rows, SCHEMA).withColumns({"_source": F.lit("kept"), "_size": F.lit(7), "size": F.lit(8), "mix": F.lit(9)})
+    mixed = mixing.mix_sources(documents, weights=(1, 5), share=0.3)
+    assert mixed.columns == documents.columns
+    got = [r for r in mixed.collect() if r["source"] == "a"]
+    assert {(r["_source"], r["_size"], r["size"]) for r in got} == {("kept", 7, 8)}
+    taken = {size: sum(r["mix"]["copies"] for r in got if r["mix"]["size"] == size) / 3000 for size in (4, 100)}
+    odds = {size: share / (1 - share) for size, share in taken.items()}
+    assert 0 < taken[4] < taken[100] < 1
+    assert odds[100] / odds[4] == pytest.approx(5, rel=0.3)
+    assert abs(sum(r["mix"]["copies"] * r["mix"]["size"] for r in got) - got[0]["mix"]["target"]) <= 100
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(empty).count() == 0
