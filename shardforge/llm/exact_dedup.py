@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardforge.llm.shared import stored, table
+from shardforge.llm.shared import spread_join, stored, table
 
 BLOCK = 1024
 
 
 def _named(rows: DataFrame, *key: str) -> DataFrame:
     """``rows`` with a ``name``: one integer per distinct ``key``, in sorted order within partitions."""
-    names = stored(rows.select(*key).distinct().sortWithinPartitions(*key).withColumn("name", F.monotonically_increasing_id()))
-    return rows.join(names, list(key)).drop(*key)
+    names = stored(rows.groupBy(*key).agg(F.count("*").alias("n")).sortWithinPartitions(*key).withColumn("name", F.monotonically_increasing_id()))
+    return spread_join(rows, names, list(key), "n", ["id", "row"]).drop(*key, "n")
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,13 +53,16 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         names, depth = stored(_named(pairs, "a", "b")), depth + 1
     done = done.select(F.col("id").alias("_id"), F.col("row").alias("_row"), "identity")
     found = stored(listed.join(done, F.expr("row = _row and id <=> _id"), "left").drop("_id", "_row", "row", "mark"))
-    groups = found.where("identity is not null").groupBy("identity").agg(
+    copies = found.where("identity is not null")
+    groups = stored(copies.groupBy("identity").agg(
         F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))).alias("best"), F.count("*").alias("group_size")
-    )
-    best = F.when(F.col("group_size").isNull(), F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))).otherwise(F.col("best"))
-    joined = found.join(groups, "identity", "left").withColumn("best", best)
+    ))
+    # Texts without an equal are left out of the join: with no identity they would all meet in one task.
+    own = F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"))
+    single = found.where("identity is null").withColumns({"best": own, "group_size": F.lit(1).cast("long")})
+    joined = spread_join(copies, groups, ["identity"], "group_size", ["id", "n_chars"]).unionByName(single)
     return joined.select(
-        "id", F.col("best.id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        "id", F.col("best.id").alias("keep_id"), "group_size",
         (F.col("id").eqNullSafe(F.col("best.id")) & (F.col("n_chars") == -F.col("best.n"))).alias("kept"), "text_sha256",
     )
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardforge.llm.shared import stored, struct, table
+from shardforge.llm.shared import spread_join, stored, struct, table
 
 BLANK = b" \t\n\x0b\x0c\r"
 
@@ -79,12 +79,12 @@ class LineRuns:
                 self.runs[i + 1].append(self._run(merged))
 
     def frequent(self) -> DataFrame:
-        """Keys of the lines found in at least ``min_docs`` documents."""
+        """Keys of the lines found in at least ``min_docs`` documents, with their number of documents."""
         runs = [run for level in self.runs for run in level]
         merged = runs[0]
         for run in runs[1:]:
             merged = merged.unionByName(run)
-        return merged.groupBy("key").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= self.min_docs).select("key")
+        return merged.groupBy("key").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= self.min_docs)
 
 
 @F.pandas_udf(struct(kept="string", n_lines="long", n_dropped="long"))
@@ -109,15 +109,12 @@ def drop_shared_lines(documents: DataFrame, min_docs: int = 10, batches: int = 2
     for i in range(batches):
         runs.add(documents.where(F.pmod(F.xxhash64(id_col), F.lit(batches)) == i).select(text_col))
     held = documents.select(F.col(id_col), F.col(text_col)).mapInArrow(_list_lines, f"id {documents.schema[id_col].dataType.simpleString()}, keys array<binary>")
-    # A line in most documents would fill one task, so each line is dealt over min_docs salts. Every frequent
-    # line has at least that many documents, so its copies never outnumber them.
-    frequent = runs.frequent().withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(min_docs - 1).cast("long"))))
     drops = (
-        held.select("id", F.explode("keys").alias("key"), F.pmod(F.xxhash64("id"), F.lit(min_docs)).alias("salt")).join(frequent, ["key", "salt"])
+        spread_join(held.select("id", F.explode("keys").alias("key")), stored(runs.frequent()), ["key"], "n_docs", ["id"])
         .groupBy("id").agg(F.collect_set("key").alias("drops")).select(F.col("id").alias("_drop_id"), F.col("drops").alias("_drops"))
     )
     joined = documents.join(drops, documents[id_col].eqNullSafe(drops["_drop_id"]), "left")
-    return joined.select(*[documents[c] for c in documents.columns if c != "lines"], _drop_lines(documents[text_col], "_drops").alias("lines"))
+    return joined.select(*[documents[c] for c in documents.columns if c != "lines"], _drop_lines(documents[text_col], drops["_drops"]).alias("lines"))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shardforge.llm import exact_dedup, licenses, line_dedup, mixing, near_dedup, topk_search
+from shardforge.llm import exact_dedup, licenses, line_dedup, mixing, near_dedup, shared, topk_search
 
 SPACE = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, source string, n long, row string"
@@ -228,6 +228,20 @@ def test_mix_odds_differ_between_documents(spark):
     assert abs(sum(r["mix"]["copies"] * r["mix"]["size"] for r in got) - got[0]["mix"]["target"]) <= 100
 
 
+def test_join_splits_hot_keys_and_keeps_every_row(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")).where("key <> 7")
+    groups = rows.groupBy("key").agg(F.count("*").alias("n")).where("key % 2 = 0")
+    joined = shared.spread_join(rows, groups, ["key"], "n", ["id"])
+    assert sorted(map(tuple, joined.select("id", "key", "n").collect())) == sorted(map(tuple, rows.join(groups, "key").select("id", "key", "n").collect()))
+
+
+def test_shared_lines_of_rows_with_clashing_names(spark):
+    rows = [(i, f"same\nown {i}", "a", i, "x") for i in range(12)]
+    documents = spark.createDataFrame(rows, SCHEMA).withColumns({"_drops": F.lit(1), "_drop_id": F.lit(2), "keys": F.lit(3)})
+    got = line_dedup.drop_shared_lines(documents).collect()
+    assert {(r["doc_id"], r["lines"]["kept"], r["_drops"]) for r in got} == {(i, f"own {i}", 1) for i in range(12)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(empty).count() == 0
