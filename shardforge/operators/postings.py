@@ -1,10 +1,11 @@
 """Inverted postings, field norms and the catch-all field.
 
-Postings are built inside each document's row: the document's terms are
-paired with their positions, sorted (``array_sort``) and cut at term
-boundaries, so a document's postings need no shuffle and a very frequent
-term never gathers its documents into one place. Terms are rows
-``(…, field, term, tf[, positions])``; aggregations over terms (document
+A document's terms become rows with their positions, which are grouped per
+(document, field, term). ``carry`` names the columns that identify a document.
+The aggregate is partial on the map side, so a document's terms collapse to its
+postings before the shuffle, and as the grouping key includes the document, a
+very frequent term never gathers in one task. A document with very many terms
+costs no more per term than a short one. Aggregations over terms (document
 frequency, vocabulary sizes) are ordinary partial-then-final aggregates.
 """
 
@@ -51,92 +52,48 @@ def _values(doc: Column, schema: T.StructType, spec: FieldSpec) -> Column | None
     return F.filter(arr, lambda x: x.isNotNull())
 
 
-def _grouped(df: DataFrame, terms_col: str, with_positions: bool) -> DataFrame:
-    """Add ``_g``: array of ``struct(term, tf[, positions])`` for the ordered terms in ``terms_col``.
-
-    The sorted (term, position) pairs and the group starts are materialized
-    as columns first, so the lambdas below read them instead of recomputing
-    them per element; the whole step is O(n log n) per field value.
-    """
-    pairs = F.array_sort(F.transform(terms_col, lambda t, i: F.struct(t.alias("t"), i.alias("p"))))
-    df = df.withColumn("_pairs", pairs).withColumn("_n", F.size("_pairs"))
-    starts = F.filter(
-        F.sequence(F.lit(0), F.col("_n") - 1),
-        lambda i: (i == 0) | (F.col("_pairs")[i]["t"] != F.col("_pairs")[i - 1]["t"]),
-    )
-    df = df.withColumn("_starts", F.when(F.col("_n") > 0, starts).otherwise(F.array().cast("array<int>")))
-
-    def one(b, j):
-        end = F.coalesce(F.get(F.col("_starts"), j + 1), F.col("_n"))
-        grp = F.slice(F.col("_pairs"), b + 1, end - b)
-        fields = [F.col("_pairs")[b]["t"].alias("term"), F.size(grp).alias("tf")]
-        if with_positions:
-            fields.append(F.transform(grp, lambda x: x["p"]).alias("positions"))
-        return F.struct(*fields)
-
-    return df.withColumn("_g", F.transform(F.col("_starts"), one)).drop("_pairs", "_n", "_starts")
-
-
-def _posting_rows(df: DataFrame, carry: list[str], per_field: list[tuple[str, Column]], with_positions: bool):
-    if not per_field:
-        fields = [T.StructField("field", T.StringType()), T.StructField("term", T.StringType()),
-                  T.StructField("tf", T.IntegerType())]
-        if with_positions:
-            fields.append(T.StructField("positions", T.ArrayType(T.IntegerType())))
-        schema = T.StructType([df.schema[c] for c in carry] + fields)
-        return df.sparkSession.createDataFrame([], schema)
-    entries = F.array(*[F.struct(F.lit(name).alias("field"), terms.alias("terms")) for name, terms in per_field])
-    per_value = df.select(*carry, F.explode(entries).alias("_f")).select(
-        *carry, F.col("_f.field").alias("field"), F.col("_f.terms").alias("_terms")
-    ).filter(F.size("_terms") > 0)
-    flat = _grouped(per_value, "_terms", with_positions).select(*carry, "field", F.explode("_g").alias("_p"))
-    out = [*carry, "field", F.col("_p.term").alias("term"), F.col("_p.tf").cast("int").alias("tf")]
+def _term_lists(df: DataFrame, mapping: Mapping, doc_col: str, keywords: bool, texts: bool) -> list[Column]:
+    """One ``struct(field, analyzed, terms)`` per chosen field that the documents have."""
+    schema, doc = df.schema[doc_col].dataType, F.col(doc_col)
+    found = []
+    for spec in mapping.keyword_fields if keywords else []:
+        terms = _values(doc, schema, spec)
+        if terms is not None:
+            found.append((spec, False, terms))
+    for spec in mapping.text_fields if texts else []:
+        kind = _field_type(schema, spec.path)
+        if kind is not None:
+            value = _at(doc, spec.path)
+            found.append((spec, True, tokens(F.array_join(value, " ") if isinstance(kind, T.ArrayType) else value)))
+    return [F.struct(F.lit(spec.name).alias("field"), F.lit(analyzed).alias("analyzed"), terms.alias("terms")) for spec, analyzed, terms in found]
+
+
+def _count_terms(df: DataFrame, carry: list[str], lists: list[Column], with_positions: bool) -> DataFrame:
+    if not lists:
+        kinds = {"field": T.StringType(), "term": T.StringType(), "tf": T.IntegerType()} | ({"positions": T.ArrayType(T.IntegerType())} if with_positions else {})
+        return df.sparkSession.createDataFrame([], T.StructType([df.schema[c] for c in carry] + [T.StructField(c, kind) for c, kind in kinds.items()]))
+    fields = df.select(*carry, F.explode(F.array(*lists)).alias("_f"))
+    terms = fields.select(*carry, F.col("_f.field").alias("field"), F.col("_f.analyzed").alias("_analyzed"), F.posexplode("_f.terms").alias("_at", "term"))
+    counts = [F.count(F.lit(1)).cast("int").alias("tf")]
     if with_positions:
-        out.append(F.col("_p.positions").cast("array<int>").alias("positions"))
-    return flat.select(*out)
+        places = F.array_sort(F.collect_list(F.when(F.col("_analyzed"), F.col("_at"))))
+        counts.append(F.when(F.size(places) > 0, places).alias("positions"))
+    return terms.groupBy(*carry, "field", "term").agg(*counts)
 
 
 def keyword_postings(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:
     """Rows ``(*carry, field, term, tf)`` for every ``not_analyzed`` field: whole values as terms."""
-    schema = df.schema[doc_col].dataType
-    doc = F.col(doc_col)
-    per_field = []
-    for spec in mapping.keyword_fields:
-        vals = _values(doc, schema, spec)
-        if vals is not None:
-            per_field.append((spec.name, vals))
-    return _posting_rows(df, carry, per_field, with_positions=False)
+    return _count_terms(df, carry, _term_lists(df, mapping, doc_col, keywords=True, texts=False), with_positions=False)
 
 
 def text_postings(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:
-    """Rows ``(*carry, field, term, tf, positions)`` for every analyzed string field.
-
-    Tokens are exploded with their positions and grouped per (document,
-    field, term). ``carry`` must identify the document. The aggregate is
-    partial on the map side, so a document's tokens collapse to its postings
-    before the shuffle, and the grouping key includes the document, so a very
-    frequent term never gathers in one task. Long texts cost O(n log n).
-    """
-    schema = df.schema[doc_col].dataType
-    doc = F.col(doc_col)
-    entries = []
-    for spec in mapping.text_fields:
-        t = _field_type(schema, spec.path)
-        if t is None:
-            continue
-        c = _at(doc, spec.path)
-        text = F.array_join(c, " ") if isinstance(t, T.ArrayType) else c
-        entries.append(F.struct(F.lit(spec.name).alias("field"), tokens(text).alias("terms")))
-    if not entries:
-        return _posting_rows(df, carry, [], with_positions=True)
-    per_field = df.select(*carry, F.explode(F.array(*entries)).alias("_f")).select(
-        *carry, F.col("_f.field").alias("field"), F.col("_f.terms").alias("_terms")
-    )
-    per_token = per_field.select(*carry, "field", F.posexplode("_terms").alias("_pos", "term"))
-    return per_token.groupBy(*carry, "field", "term").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"),
-        F.array_sort(F.collect_list(F.col("_pos").cast("int"))).alias("positions"),
-    )
+    """Rows ``(*carry, field, term, tf, positions)`` for every analyzed string field."""
+    return _count_terms(df, carry, _term_lists(df, mapping, doc_col, keywords=False, texts=True), with_positions=True)
+
+
+def all_postings(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:
+    """Keyword and text postings from one pass over the documents; keywords have null ``positions``."""
+    return _count_terms(df, carry, _term_lists(df, mapping, doc_col, keywords=True, texts=True), with_positions=True)
 
 
 def field_norms(df: DataFrame, mapping: Mapping, carry: list[str], doc_col: str = "doc") -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardforge.operators.numbering import doc_id_assign, number_rows, spread
-from shardforge.operators.postings import field_norms, keyword_postings, text_postings
+from shardforge.operators.postings import all_postings, field_norms
 from shardforge.operators.layout import flush_segments, merge_plan, segment_sizes
 from shardforge.plans import storage
 from shardforge.functions.text import from_source
@@ -263,8 +263,7 @@ def write_tables(numbered: DataFrame, root: str, mappings: dict[str, Mapping], d
         schema = doc_schemas[doc_type]
         carry = [*series, "_type", "shard", "doc_no"]
         typed = stored.filter(F.col("_type") == doc_type).select(*carry, from_source("_source", schema).alias("doc"))
-        kw = keyword_postings(typed, mapping, carry).withColumn("positions", F.lit(None).cast("array<int>"))
-        index_parts.append(kw.unionByName(text_postings(typed, mapping, carry)))
+        index_parts.append(all_postings(typed, mapping, carry))
         norm_parts.append(field_norms(typed, mapping, carry))
     postings, norms = _union(index_parts), _union(norm_parts)
     postings.write.options(compression=COMPRESSION, **bloom_filter("term")).partitionBy(*series, "shard").parquet(f"{root}/postings")
