@@ -178,10 +178,11 @@ def listing_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_hotspots(spark: SparkSession, data_dir: str, k: int = HOTSPOT_COUNT) -> DataFrame:
     """The ``k`` routing values with the most rows, with their share of all rows and their bytes."""
-    rows = deliveries(spark, data_dir)
+    # Bodies are measured before repeats are dropped, so none is shuffled.
+    rows = feed(spark, data_dir).select("seq", "routing", F.octet_length("body").alias("_bytes")).dropDuplicates(["seq"])
     per_value = rows.groupBy("routing").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"),
     )
     total = per_value.agg(F.sum("rows").alias("_total"))
     ranked = per_value.filter(F.col("routing").isNotNull() & (F.col("routing") != ""))
