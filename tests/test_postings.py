@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 
-from shardforge.operators.postings import all_postings, field_norms, keyword_postings, text_postings
+from shardforge.operators.postings import all_postings, field_norms, keyword_postings, term_vocabulary, text_postings
 from shardforge.sources.templates import parse_mapping
 
 MAPPING = {
@@ -64,3 +64,21 @@ def test_documents_without_indexed_fields_have_no_postings(spark):
     docs = spark.createDataFrame([(1, ("hidden",))], "id long, doc struct<secret:string>")
     found = all_postings(docs, parse_mapping("item", MAPPING), ["id"])
     assert found.columns == ["id", "field", "term", "tf", "positions"] and found.isEmpty()
+
+
+def test_postings_need_no_shuffle(spark):
+    docs, mapping = spark.createDataFrame(ROWS, SCHEMA), parse_mapping("item", MAPPING)
+    assert "Exchange" not in all_postings(docs, mapping, ["id"])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vocabulary_counts_each_term_of_a_group_once(spark):
+    docs, mapping = spark.createDataFrame(ROWS, SCHEMA), parse_mapping("item", MAPPING)
+    keywords, texts = expected_postings()
+    expected = {}
+    for _, field, term, tf, _ in keywords | texts:
+        terms, postings, tokens = expected.get(field, (set(), 0, 0))
+        expected[field] = (terms | {term}, postings + 1, tokens + tf)
+    counted = term_vocabulary(all_postings(docs, mapping, ["id"]), ["field"])
+    assert {tuple(r) for r in counted.collect()} == {(f, len(terms), n, tokens) for f, (terms, n, tokens) in expected.items()}
+    # Distinct counts beside other sums would send every posting on once more per aggregate.
+    assert "Expand" not in counted._jdf.queryExecution().optimizedPlan().toString() and "distinct" not in counted._jdf.queryExecution().optimizedPlan().toString()
