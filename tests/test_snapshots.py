@@ -87,3 +87,14 @@ def test_bulk_export_batches(spark):
             chunk = ids[b:b + 7]
             expected[(shard, b // 7)] = (len(chunk), chunk[0], chunk[-1])
     assert {(r["shard"], r["bulk_no"]): (r["doc_count"], r["first_id"], r["last_id"]) for r in out} == expected
+
+
+def test_tables_are_written_to_folders_without_a_sort(spark):
+    """More folders than files may be open at once; afterwards the session writes as it did before."""
+    path, before = storage.work_dir(spark, "t-folders"), spark.conf.get(storage.OPEN_FILES)
+    rows = spark.range(2000).select("id", (F.col("id") % (2 * storage.FILES_AT_ONCE)).cast("int").alias("shard"))
+    with storage.several_open_files(spark):
+        storage.write_folders(rows, path, ["shard"])
+        assert spark.conf.get(storage.OPEN_FILES) == str(storage.FILES_AT_ONCE)
+    assert spark.conf.get(storage.OPEN_FILES) == before
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "shard").collect())) == [(i, i % (2 * storage.FILES_AT_ONCE)) for i in range(2000)]
