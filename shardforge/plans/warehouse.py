@@ -63,7 +63,7 @@ def field_type(kind: T.DataType) -> str:
 
 def build_documents(docs: DataFrame, dest: str, index: str, doc_type: str, num_shards: int = WAREHOUSE_SHARDS,
                     mapping: Mapping | None = None, routing: str | None = None, **parts) -> snap.Snapshot:
-    """Publish ``docs``, rows of ``_key`` and a struct ``doc``, as an index.
+    """Publish ``docs``, rows of a ``_key`` of their own and a struct ``doc``, as an index.
 
     Documents are placed by the hash of their key, or of the column ``routing``. Without a mapping, the
     document type itself gives one. ``parts`` are further tables of :func:`snapshot.write_snapshot`.
@@ -72,7 +72,7 @@ def build_documents(docs: DataFrame, dest: str, index: str, doc_type: str, num_s
     mapping = mapping or schema_mapping(doc_type, schema)
     placed = docs.select("_key", "doc", to_source("doc").alias("_source"), shard_of(routing or "_key", num_shards).alias("shard"))
     stored = snap.stored_documents(placed, mapping, doc_type=doc_type)
-    opts = snap.BuildOptions(num_shards=num_shards, routing_field=routing, on_error="quarantine")
+    opts = snap.BuildOptions(num_shards=num_shards, routing_field=routing, on_error="quarantine", unique_keys=True)
     return snap.write_snapshot(stored, dest, index, {doc_type: mapping}, {doc_type: schema}, opts, **parts)
 
 

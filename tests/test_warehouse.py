@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from shardforge.plans import passages, storage, warehouse
 from shardforge.plans import snapshot as snap
 
@@ -87,3 +89,10 @@ def test_passages_of_a_text_share_a_shard(spark):
     found = passages.passage_index_build(spark, ODD).collect()
     assert len({r["_id"] for r in found}) == len(found) > 0
     assert all(r["_id"] == f"{r['doc_id']}-{r['passage']}" and r["shard"] == java_hash(str(r["doc_id"])) % 16 for r in found)
+
+
+def test_assembled_documents_are_dealt_out_by_key_alone(spark):
+    """Lines may come in another order each time a document is assembled; its number must not depend on that."""
+    docs = spark.range(500).select(F.lit("order").alias("_type"), F.col("id").cast("string").alias("_key"), F.lit(0).alias("shard"), F.uuid().alias("_source"))
+    numbered = snap.number_documents(docs, snap.BuildOptions(num_shards=1, tasks_per_shard=7, unique_keys=True))
+    assert sorted(r["doc_no"] for r in numbered.select("doc_no").collect()) == list(range(500))
