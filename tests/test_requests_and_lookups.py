@@ -9,7 +9,7 @@ from shardforge.operators import lookup
 from shardforge.operators.mapping import enable_last_member_wins, validate_json
 from shardforge.plans import market, requests, storage
 from shardforge.plans import snapshot as snap
-from shardforge.sources.templates import parse_mapping
+from shardforge.sources.templates import load_template, parse_mapping
 
 from .conftest import data_dir
 
@@ -82,3 +82,9 @@ def test_lookups_by_id_read_only_their_shards(spark):
     assert {r["_id"]: r["title"] for r in found.collect()} == {key: json.loads(stored[key]["_source"]).get("title") for key in list(stored)[:5]}
     for df in (answers, found):
         assert re.search(r"PartitionFilters: .*dynamicpruning", plan(df))
+
+
+def test_builds_share_feed_rows_that_are_parsed_once(spark):
+    mapping = load_template(spark.read.parquet(f"{ODD}/index_templates.parquet"), market.MARKET_TEMPLATE).mapping(market.LISTING)
+    rows, _ = requests.ParsedFeed(spark, ODD).checked(mapping, market.MARKET_TEMPLATE, "doc_key")
+    assert "FileScan" not in market.placed_documents(rows, mapping, market.LISTING, 4)[0]._jdf.queryExecution().executedPlan().toString()
