@@ -11,8 +11,8 @@ off without counting a delivery twice:
   aggregates and write every micro-batch's updated rows to their own
   ``batch_id=<n>`` folder (overwritten on replay, so a retried batch is
   idempotent); the current result is the newest row per key.
-* ``feed_stream_index`` does the same with each key's current document, and
-  publishes what has streamed in so far as a snapshot.
+* ``feed_stream_index`` writes each micro-batch's current documents in the same
+  way, and publishes what has streamed in so far as a snapshot.
 
 The jobs run with ``trigger(availableNow=True)``: they process everything
 present and stop, which is how a scheduled incremental run uses them. On a
@@ -21,13 +21,14 @@ cluster, configure the RocksDB state store provider for large dedup state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardforge.operators.mapping import enable_last_member_wins, error_rows, validate_json
 from shardforge.plans import market, storage
 from shardforge.plans import snapshot as snap
-from shardforge.plans.feed import MULTI_VALUED
+from shardforge.plans.feed import MULTI_VALUED, current_rows
 from shardforge.plans.quality import feed_mappings
 from shardforge.sources.tables import read_table
 from shardforge.sources.templates import load_template
@@ -125,23 +126,30 @@ def reject_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_feed(spark: SparkSession, data_dir: str, work: str) -> snap.Snapshot:
     """Take in the listing rows that are new since the last run on ``work``, and publish the index as it stands now.
 
-    The state holds each key's current row with its version and arrival time, deletes included, so rows may
-    come late, repeated or in any order. Rejected rows go to the snapshot's ``rejects``. A run that stops
-    publishes nothing; the next one resumes at its checkpoint. Every run publishes to a folder of its own.
+    Each micro-batch is checked once and leaves its keys' current rows, deletes included, and its rejected rows in
+    folders of its own, which a retry overwrites. The newest of a key's rows counts, so rows may come late, repeated
+    or in any order, and no state is kept but these folders. A run that stops publishes nothing; the next one resumes
+    at its checkpoint. Every run publishes to a folder of its own.
     """
+    enable_last_member_wins(spark)
     mapping = load_template(read_table(spark, data_dir, "index_templates"), market.MARKET_TEMPLATE).mapping(market.LISTING)
-    checked = market.checked_against(spark, feed_stream(spark, data_dir), market.LISTING, mapping)
-    current = market.current_feed_rows(checked, (*market.VERSION_COLUMNS, "routing", "size", "doc"))
-    _run(current.writeStream.outputMode("update").foreachBatch(_batches_to(f"{work}/current")), f"{work}/checkpoint-current")
-    errors = error_rows(checked, "seq", "doc_key")
-    _run(errors.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/checkpoint-rejects")
-
-    latest = storage.stored(_latest_per_key(spark, f"{work}/current", ["doc_key"]))
+    columns = (*market.VERSION_COLUMNS, "routing", "size", "doc")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        checked = market.checked_against(batch.sparkSession, batch, market.LISTING, mapping).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _batches_to(f"{work}/current")(market.current_feed_rows(checked, columns), batch_id)
+            _batches_to(f"{work}/refused")(error_rows(checked, "seq", "doc_key"), batch_id)
+        finally:
+            checked.unpersist()
+
+    _run(feed_stream(spark, data_dir).writeStream.foreachBatch(take_in), f"{work}/checkpoint")
+    latest = storage.stored(current_rows(spark.read.parquet(f"{work}/current").select(*columns), ["doc_key"], [market.recency()]))
     docs, doc_t = market.shaped_documents(latest.where("op = 'index'"), mapping, market.LISTING, market.MARKET_SHARDS)
     return snap.write_snapshot(
         docs, storage.work_dir(spark, "streamed"), market.MARKET_INDEX, {market.LISTING: mapping}, {market.LISTING: doc_t},
         snap.BuildOptions(num_shards=market.MARKET_SHARDS, on_error="quarantine"),
-        rejects=spark.read.schema(errors.schema).parquet(f"{work}/rejects").distinct(), versions=latest.select(*market.VERSION_COLUMNS),
+        rejects=spark.read.parquet(f"{work}/refused").drop("batch_id").distinct(), versions=latest.select(*market.VERSION_COLUMNS),
     )
 
 

@@ -62,3 +62,6 @@ def test_streamed_index_equals_full_build_after_restart(spark, tmp_path):
     refused = lambda s: sorted(map(str, s.rejects().collect()))
     assert content(built) == content(full)
     assert refused(built) == refused(full)
+    # Current rows are kept as plain tables, not as streaming state.
+    progress = storage.list_names(spark, f"{work}/checkpoint")
+    assert "offsets" in progress and "state" not in progress
