@@ -149,3 +149,15 @@ def test_late_older_changes_and_deletes(spark):
     # A third build on top of the second still knows what was deleted.
     last = market.upsert_snapshot(spark, new, "last", rows.where("seq = 12 or seq = 5"))
     assert documents(last) == documents(new)
+
+
+def test_index_of_two_types_parses_each_row_once(spark, monkeypatch):
+    held, place = {}, market.placed_documents
+
+    def placed(checked, mapping, doc_type, *args, **options):
+        held[doc_type] = checked.is_cached
+        return place(checked, mapping, doc_type, *args, **options)
+
+    monkeypatch.setattr(market, "placed_documents", placed)
+    assert {r["doc_type"] for r in market.multi_type_index_build(spark, ODD).collect()} == {market.LISTING, market.REVIEW}
+    assert held == {market.LISTING: True, market.REVIEW: True}
