@@ -33,3 +33,12 @@ def test_an_array_in_a_plain_field_rejects_only_its_own_row(spark):
     got = {r.seq: (r.doc, [(e.field, e.reason) for e in r._errors]) for r in checked.select("seq", "doc", "_errors").collect()}
     assert got[0][1] == [] and got[0][0].title == "lamp" and got[0][0].tags == ["a"]
     assert got[1][1] == [("title", "type_mismatch")]
+
+
+def test_documents_of_a_shard_are_numbered_without_sorting_their_texts(spark, capsys):
+    docs = spark.range(3000).select(F.lit("item").alias("_type"), F.col("id").cast("string").alias("_key"), (F.col("id") % 3).cast("int").alias("shard"), F.repeat(F.lit("x"), 50).alias("_source"))
+    numbered = snap.number_documents(docs, snap.BuildOptions(num_shards=3, unique_keys=True))
+    numbered.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line and "_source" in line]
+    found = {r.shard: sorted(r.numbers) for r in numbered.groupBy("shard").agg(F.collect_list("doc_no").alias("numbers")).collect()}
+    assert found == {shard: list(range(1000)) for shard in range(3)}
