@@ -88,6 +88,8 @@ def build_catalog(
 ):
     """Build a catalog snapshot at ``dest``; every row is checked against the ``item`` mapping."""
     rows = source if source is not None else read_table(spark, data_dir, "catalog_docs")
+    # A listing id stands for one row, so documents can be counted before their texts are made.
+    options.setdefault("unique_keys", id_mode == "key")
     opts = snap.BuildOptions(
         num_shards=num_shards, id_mode=id_mode, routing_field=routing, exclude=tuple(exclude),
         on_error=options.pop("on_error", "fail"), **options,
