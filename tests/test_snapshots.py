@@ -98,3 +98,19 @@ def test_tables_are_written_to_folders_without_a_sort(spark):
         assert spark.conf.get(storage.OPEN_FILES) == str(storage.FILES_AT_ONCE)
     assert spark.conf.get(storage.OPEN_FILES) == before
     assert sorted(map(tuple, spark.read.parquet(path).select("id", "shard").collect())) == [(i, i % (2 * storage.FILES_AT_ONCE)) for i in range(2000)]
+
+
+def test_tables_are_written_from_small_shares_of_the_input(spark):
+    source, before = storage.work_dir(spark, "t-shares"), spark.conf.get(storage.READ_SHARE)
+    rows = spark.range(1 << 22).select("id", F.rand(1).alias("x"), F.lit(0).alias("shard"))
+    rows.coalesce(1).write.option("parquet.block.size", str(4 << 20)).parquet(source)
+    try:
+        # One share would hold the whole file.
+        spark.conf.set(storage.READ_SHARE, "1g")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        storage.write_folders(spark.read.parquet(source), f"{source}-copy", ["shard"])
+        assert spark.conf.get(storage.READ_SHARE) == "1g"
+    finally:
+        spark.conf.set(storage.READ_SHARE, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(spark.read.parquet(f"{source}-copy").inputFiles()) > 1
