@@ -106,7 +106,7 @@ def publish_typed(rows: DataFrame, key: str, mapping: Mapping, dest: str, index:
         "_key", "_source", F.col("e.field").alias("field"), F.col("e.reason").alias("reason")
     )
     kept = mapping.without(list(opts.exclude))
-    stored = snap.stored_documents(accepted, kept, doc_type=mapping.doc_type)
+    stored = snap.stored_documents(accepted, kept, doc_type=mapping.doc_type, source_col=None if opts.texts_last else "_source")
     return snap.write_snapshot(stored, dest, index, {mapping.doc_type: kept}, {mapping.doc_type: docs.schema["doc"].dataType}, opts, rejects=rejected, commit=commit)
 
 

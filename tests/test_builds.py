@@ -1,6 +1,7 @@
 """Listing builds that differ in how they are cut, stored or brought up to date, against plain Python on the odd tables."""
 
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -133,12 +134,16 @@ CHANGES = [
 ]
 
 
-def test_late_older_changes_and_deletes(spark):
+def changes(spark):
     body = F.when(F.col("op") == "index", F.concat(F.lit('{"title": "'), F.col("seq"), F.lit('"}')))
-    rows = spark.createDataFrame(CHANGES, "seq long, doc_key string, op string, version long, hour int").select(
+    return spark.createDataFrame(CHANGES, "seq long, doc_key string, op string, version long, hour int").select(
         "seq", "doc_key", F.lit("listing").alias("doc_type"), F.lit(None).cast("string").alias("routing"), "op", "version",
         F.timestamp_seconds(F.col("hour") * 3600).alias("arrival_time"), body.alias("body"), "hour",
     )
+
+
+def test_late_older_changes_and_deletes(spark):
+    rows = changes(spark)
     dest = storage.work_dir(spark, "t-upsert")
     previous = market.build_market(spark, ODD, dest, rows=rows.where("hour < 10"))
     new = market.upsert_snapshot(spark, previous, "next", rows.where("hour >= 10"))
@@ -161,3 +166,12 @@ def test_index_of_two_types_parses_each_row_once(spark, monkeypatch):
     monkeypatch.setattr(market, "placed_documents", placed)
     assert {r["doc_type"] for r in market.multi_type_index_build(spark, ODD).collect()} == {market.LISTING, market.REVIEW}
     assert held == {market.LISTING: True, market.REVIEW: True}
+
+
+def test_current_rows_are_chosen_without_their_documents(spark):
+    rows = changes(spark)
+    checked, mapping = market.checked_listings(spark, ODD, rows.unionAll(rows))
+    docs, _ = market.placed_documents(checked.persist(), mapping, market.LISTING, 4)
+    assert sorted((r["_key"], json.loads(r["_source"])["title"]) for r in docs.collect()) == [("a", "1"), ("b", "17"), ("e", "14"), ("f", "15")]
+    assert not re.search(r"max_by\(.*\bdoc#", docs._jdf.queryExecution().optimizedPlan().toString())
+    checked.unpersist()
