@@ -175,3 +175,10 @@ def test_current_rows_are_chosen_without_their_documents(spark):
     assert sorted((r["_key"], json.loads(r["_source"])["title"]) for r in docs.collect()) == [("a", "1"), ("b", "17"), ("e", "14"), ("f", "15")]
     assert not re.search(r"max_by\(.*\bdoc#", docs._jdf.queryExecution().optimizedPlan().toString())
     checked.unpersist()
+
+
+def test_compared_indexes_share_checked_rows(spark, monkeypatch):
+    calls, check = [], market.checked_against
+    monkeypatch.setattr(market, "checked_against", lambda *args, **options: calls.append(args) or check(*args, **options))
+    assert {r["change"] for r in market.snapshot_diff(spark, ODD).collect()} >= {"added", "changed"}
+    assert len(calls) == 1
