@@ -82,3 +82,10 @@ def test_vocabulary_counts_each_term_of_a_group_once(spark):
     assert {tuple(r) for r in counted.collect()} == {(f, len(terms), n, tokens) for f, (terms, n, tokens) in expected.items()}
     # Distinct counts beside other sums would send every posting on once more per aggregate.
     assert "Expand" not in counted._jdf.queryExecution().optimizedPlan().toString() and "distinct" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_terms_are_read_in_compiled_code(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    plan = all_postings(docs, parse_mapping("item", MAPPING), ["id"])._jdf.queryExecution().executedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Generate" in line)
+    assert "*(" in last and "lambda" not in last
